@@ -16,12 +16,15 @@ from fleetshift.operators import allocate as A
 from fleetshift.operators import balance as B
 from fleetshift.operators import history as H
 from fleetshift.operators import routes as R
+from fleetshift.operators import forecast as FC
+from fleetshift.operators import scoring as S
 from fleetshift.operators import trips as T
 from fleetshift.operators.reports import deployment_schedule, deployment_summary
 from fleetshift.plans import deploy as D
 from fleetshift.sources.files import export_csv, parquet_file_summary as file_summary
-from fleetshift.sources.storage import Warehouse, describe_schema, publish_view, shared_dir
-from fleetshift.sources.tables import read_table, read_trips, table_path
+from fleetshift.sources.storage import Warehouse, describe_schema, new_version, publish_view, shared_dir
+from fleetshift.sources.tables import ORDERS_SCHEMA, read_table, read_trips, table_path
+from fleetshift.streaming import streams as ST
 
 SCHEDULE_ZONE = 161
 
@@ -426,3 +429,84 @@ def approx_top_pickup_zones(spark: SparkSession, root: str, share: float = 0.015
     counts = trips.groupBy("zone").agg(F.count(F.lit(1)).alias("approx_trips"))
     total = counts.agg(F.sum("approx_trips")).scalar()
     return counts.where(F.col("approx_trips") >= total * F.lit(share)).select("zone", "approx_trips")
+
+
+# ---------------------------------------------------------------- forecasts and scoring
+
+
+def forecast_seasonal_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Next week's departures per route as the weekday-hour mean, stored as a forecast table."""
+    forecast = FC.forecast_seasonal_mean(spark, _clean(spark, root))
+    return Warehouse(spark).write(forecast, "seasonal_forecast")
+
+
+def _model_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/fleetshift/models/{name}/{new_version()}"
+
+
+def forecast_demand_gbt(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the demand model on the full history, save it, and store next week's forecast."""
+    model = FC.fit_demand_model(spark, _clean(spark, root))
+    model.save(_model_path(spark, "demand_gbt"))
+    return Warehouse(spark).write(FC.forecast_with_model(spark, model), "model_forecast")
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return FC.backtest(spark, _clean(spark, root))
+
+
+def validate_features(spark: SparkSession, root: str) -> DataFrame:
+    return S.validate_features(read_table(spark, root, "score_requests"))
+
+
+def _fitted_model(spark: SparkSession, root: str) -> FC.DemandModel:
+    """Fit on the full training range, save, and load back once for scoring."""
+    path = _model_path(spark, "demand_gbt")
+    FC.fit_demand_model(spark, _clean(spark, root)).save(path)
+    return FC.DemandModel.load(spark, path)
+
+
+def score_demand_requests(spark: SparkSession, root: str) -> DataFrame:
+    return S.score_requests(read_table(spark, root, "score_requests"), _fitted_model(spark, root))
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = f"{shared_dir(spark)}/fleetshift/streams/{name}/{new_version()}"
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "scores")
+    return ST.score_request_stream(
+        spark, table_path(root, "score_requests"), _fitted_model(spark, root), sink, checkpoint
+    )
+
+
+def stream_trip_ingest(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "clean_trips")
+    return ST.ingest_trip_stream(spark, table_path(root, "trips"), sink, checkpoint)
+
+
+def stream_hourly_zone_demand(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "hourly_zone_demand")
+    return ST.hourly_zone_demand_stream(spark, table_path(root, "trips"), sink, checkpoint)
+
+
+def stream_zone_balance(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "zone_balance")
+    return ST.zone_balance_stream(spark, table_path(root, "trips"), sink, checkpoint)
+
+
+def trips_to_deploy_orders(
+    spark: SparkSession, root: str, lo: int = A.DEFAULT_LO, hi: int = A.DEFAULT_HI
+) -> DataFrame:
+    """From raw trips to orders: clean, derive routes, forecast by weekday-hour means, allocate."""
+    wh = Warehouse(spark)
+    clean = wh.write(_clean(spark, root), "clean_trips_planning")
+    routes = wh.write(R.planning_routes(clean), "planning_routes")
+    forecast = wh.write(FC.forecast_seasonal_mean(spark, clean), "seasonal_forecast")
+    fb = B.ForecastBalance(forecast, routes)
+    allocation = A.allocate(fb.deficits, routes, fb.surpluses, lo, hi)
+    stored = wh.write(allocation, "trip_allocation")
+    wh.replace_range("trip_orders", D.orders_from_allocation(stored), "fcst_period", lo, hi, ORDERS_SCHEMA)
+    return stored
