@@ -32,7 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_LO = 2019070100
 DEFAULT_HI = 2019070124
 
-DONOR_ORDER = [F.col("avg_distance").asc_nulls_first(), F.col("from_zone").asc()]
+def donor_order() -> list:
+    """Nearest donor first, unknown distances first, ties by donor id."""
+    return [F.col("avg_distance").asc_nulls_first(), F.col("from_zone").asc()]
 
 
 def filter_period_range(df: DataFrame, lo: int, hi: int, column: str = "period") -> DataFrame:
@@ -83,7 +85,7 @@ def donor_candidates(deficits: DataFrame, routes: DataFrame, surpluses: DataFram
 
 
 def donor_window() -> Window:
-    return Window.partitionBy("period", "zone").orderBy(*DONOR_ORDER)
+    return Window.partitionBy("period", "zone").orderBy(*donor_order())
 
 
 def rank_donors(candidates: DataFrame) -> DataFrame:

@@ -16,16 +16,17 @@ TRIP_COLUMNS = ["pickup_ts", "dropoff_ts", "distance", "pu_zone", "do_zone"]
 HISTORY_START = dt.datetime(2017, 1, 1, 0, 0, 0)
 HISTORY_END = dt.datetime(2019, 6, 30, 0, 0, 0)
 
-# The cleaning rules in the order they are checked; the first failure names
-# the reason a raw row is rejected.
-REJECT_RULES = [
-    ("pickup_missing", F.col("pickup_ts").isNull()),
-    ("dropoff_missing", F.col("dropoff_ts").isNull()),
-    ("pu_zone_missing", F.col("pu_zone").isNull()),
-    ("do_zone_missing", F.col("do_zone").isNull()),
-    ("distance_missing", F.col("distance").isNull()),
-    ("distance_not_positive", ~(F.col("distance") > 0) | F.isnan("distance")),
-]
+
+def reject_rules() -> list[tuple[str, Column]]:
+    """The cleaning rules in the order they are checked; the first failure names the reason."""
+    return [
+        ("pickup_missing", F.col("pickup_ts").isNull()),
+        ("dropoff_missing", F.col("dropoff_ts").isNull()),
+        ("pu_zone_missing", F.col("pu_zone").isNull()),
+        ("do_zone_missing", F.col("do_zone").isNull()),
+        ("distance_missing", F.col("distance").isNull()),
+        ("distance_not_positive", ~(F.col("distance") > 0) | F.isnan("distance")),
+    ]
 
 
 def project_trips(raw: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 
 def reject_reason() -> Column:
     reason = F.lit(None).cast("string")
-    for name, failed in reversed(REJECT_RULES):
+    for name, failed in reversed(reject_rules()):
         reason = F.when(failed, F.lit(name)).otherwise(reason)
     return reason
 
