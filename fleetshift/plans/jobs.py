@@ -60,6 +60,10 @@ def ingest_raw_trips(spark: SparkSession, root: str) -> DataFrame:
     clean = _clean(spark, root).withColumn(
         "pickup_month", (F.year("pickup_ts") * 100 + F.month("pickup_ts")).cast("int")
     )
+    # Range-partition on (month, time) so each task writes one or two month
+    # folders and a busy month is split across tasks, instead of every task
+    # writing a small file into every month.
+    clean = clean.repartitionByRange("pickup_month", "pickup_ts")
     stored = wh.write(clean, "clean_trips", codec="snappy", partition_by=["pickup_month"])
     return stored.select(*T.TRIP_COLUMNS)
 
