@@ -49,6 +49,22 @@ def period_key(ts: Column | str) -> Column:
     return period_from_parts(*date_parts(ts))
 
 
+def period_parts(period: Column | str) -> tuple[Column, Column, Column, Column]:
+    """Year, month, day and hour encoded in an integer period."""
+    p = col(period)
+
+    def digits(div: int, mod: int | None) -> Column:
+        q = F.floor(p / F.lit(div)).cast("int")
+        return (q % mod).cast("int") if mod else q
+
+    return digits(1000000, None), digits(10000, 100), digits(100, 100), digits(1, 100)
+
+
+def hour_start_from_period(period: Column | str) -> Column:
+    """Hour start of an integer period, without touching any timestamp."""
+    return hour_start_from_parts(*period_parts(period))
+
+
 def hour_start_from_parts(y, m, d, h) -> Column:
     """Wall-clock hour start from date parts; an impossible date gives null."""
     return F.try_make_timestamp_ntz(col(y), col(m), col(d), col(h), F.lit(0), F.lit(0))

@@ -54,13 +54,15 @@ def number_deficits(deficits: DataFrame, lo: int = DEFAULT_LO, hi: int = DEFAULT
     earlier periods, so no step needs all deficits in one partition; only
     the per-period counts (one row per hour) are ordered globally.
     """
-    d = filter_period_range(deficits, lo, hi)
-    per_period = d.groupBy("period").agg(F.count(F.lit(1)).alias("n"))
+    within = filter_period_range(deficits, lo, hi).withColumn(
+        "k", F.row_number().over(Window.partitionBy("period").orderBy("zone"))
+    )
+    # Counted from the same period-partitioned rows, so the exchange is reused.
+    per_period = within.groupBy("period").agg(F.max("k").alias("n"))
     offsets = per_period.select(
         "period",
-        (F.sum("n").over(Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"),
+        F.sum("n").over(Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)).alias("offset"),
     )
-    within = d.withColumn("k", F.row_number().over(Window.partitionBy("period").orderBy("zone")))
     return within.join(offsets, ["period"]).select(
         (F.coalesce(F.col("offset"), F.lit(0)) + F.col("k")).cast("int").alias("idx"),
         "period",

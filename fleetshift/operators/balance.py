@@ -82,27 +82,35 @@ def hourly_zone_supply(flows: DataFrame) -> DataFrame:
     return as_double(zone_supply_exact(flows), "supply")
 
 
-def _paired(supply: DataFrame, demand: DataFrame) -> DataFrame:
-    # Equality on both keys never matches a null period or zone.
+def paired(supply: DataFrame, demand: DataFrame) -> DataFrame:
+    """Zone-hours with both an arrival and a departure total.
+
+    Equality on both keys never matches a null period or zone, so a missing
+    or unknown side gives no row.
+    """
     return supply.join(demand, ["period", "zone"])
 
 
+def oversupply_of(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("supply") > F.col("demand")).select(
+        "period", "zone", K.truncate_int(F.col("supply") - F.col("demand")).alias("surplus")
+    )
+
+
+def undersupply_of(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("supply") < F.col("demand")).select(
+        "period", "zone", K.truncate_int(F.col("demand") - F.col("supply")).alias("deficit")
+    )
+
+
 def zone_oversupply(supply: DataFrame, demand: DataFrame) -> DataFrame:
     """Zones expected to receive more vehicles than leave; surplus truncated to int."""
-    return (
-        _paired(supply, demand)
-        .where(F.col("supply") > F.col("demand"))
-        .select("period", "zone", K.truncate_int(F.col("supply") - F.col("demand")).alias("surplus"))
-    )
+    return oversupply_of(paired(supply, demand))
 
 
 def zone_undersupply(supply: DataFrame, demand: DataFrame) -> DataFrame:
     """Zones expected to lose more vehicles than arrive; deficit truncated to int."""
-    return (
-        _paired(supply, demand)
-        .where(F.col("supply") < F.col("demand"))
-        .select("period", "zone", K.truncate_int(F.col("demand") - F.col("supply")).alias("deficit"))
-    )
+    return undersupply_of(paired(supply, demand))
 
 
 def zero_filled_zone_balance(supply: DataFrame, demand: DataFrame) -> DataFrame:
@@ -129,14 +137,16 @@ class ForecastBalance:
         self.flows = forecast_flows(forecast, routes)
         self.demand = zone_demand_exact(self.flows)
         self.supply = zone_supply_exact(self.flows)
+        # One pairing serves both sides, so surpluses and deficits share it.
+        self.pairs = paired(self.supply, self.demand)
 
     @property
     def surpluses(self) -> DataFrame:
-        return zone_oversupply(self.supply, self.demand)
+        return oversupply_of(self.pairs)
 
     @property
     def deficits(self) -> DataFrame:
-        return zone_undersupply(self.supply, self.demand)
+        return undersupply_of(self.pairs)
 
     @property
     def stored_demand(self) -> DataFrame:

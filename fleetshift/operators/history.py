@@ -27,40 +27,37 @@ from fleetshift.operators.trips import (
 def hourly_flows(
     clean: DataFrame, start: dt.datetime = HISTORY_START, end: dt.datetime = HISTORY_END
 ) -> DataFrame:
-    """Trips per pickup hour, drop-off hour and route over the history window."""
+    """Trips per pickup hour, drop-off hour and route over the history window.
+
+    Hour starts and date parts are functions of the grouping keys, so they
+    are derived after the aggregation rather than carried through it.
+    """
     trips = with_guarded_keys(filter_pickup_window(clean, start, end))
-    return (
+    counted = (
         trips.select(
             K.period_key("pickup_ts").alias("pu_period"),
             K.period_key("dropoff_ts").alias("do_period"),
             "route_key",
             "pu_id",
             "do_id",
-            "pickup_ts",
-            "dropoff_ts",
         )
         .groupBy("pu_period", "do_period", "route_key")
         .agg(
             F.max("pu_id").alias("pu_zone"),
             F.max("do_id").alias("do_zone"),
-            F.max(K.hour_start("pickup_ts")).alias("pu_hour_start"),
-            F.max(K.hour_start("dropoff_ts")).alias("do_hour_start"),
             F.count(F.lit(1)).cast("int").alias("demand"),
         )
-        .select(
-            "pu_period",
-            "do_period",
-            "pu_zone",
-            "do_zone",
-            "pu_hour_start",
-            "do_hour_start",
-            *[
-                c.cast("int").alias(n)
-                for c, n in zip(K.date_parts("pu_hour_start"), ["year", "month", "day", "hour"])
-            ],
-            "route_key",
-            "demand",
-        )
+    )
+    return counted.select(
+        "pu_period",
+        "do_period",
+        "pu_zone",
+        "do_zone",
+        K.hour_start_from_period("pu_period").alias("pu_hour_start"),
+        K.hour_start_from_period("do_period").alias("do_hour_start"),
+        *[c.alias(n) for c, n in zip(K.period_parts("pu_period"), ["year", "month", "day", "hour"])],
+        "route_key",
+        "demand",
     )
 
 
@@ -89,30 +86,39 @@ def hourly_route_supply(flows: DataFrame) -> DataFrame:
     )
 
 
-def _route_pairs(supply: DataFrame, demand: DataFrame) -> DataFrame:
-    # Every inbound route of a zone-hour meets every outbound one; the
-    # output is that product by definition.  Skewed zone-hours are split by
-    # adaptive skew-join handling.
-    return supply.select("period", "zone", "supply").join(
-        demand.select("period", "zone", "demand"), ["period", "zone"]
-    )
+def _route_pairs(supply: DataFrame, demand: DataFrame, keep) -> DataFrame:
+    """Every inbound route of a zone-hour against every outbound one, kept where ``keep`` holds.
+
+    The output is that product by definition, but only the values matter:
+    each side is first collapsed to (value, how many routes have it), the
+    collapsed sides are joined, and the kept pairs are expanded back with a
+    generator.  A busy zone-hour therefore joins a handful of distinct values
+    instead of hundreds of routes, and its output rows are generated after the
+    shuffle.
+    """
+    s = supply.groupBy("period", "zone", "supply").agg(F.count(F.lit(1)).alias("s_routes"))
+    d = demand.groupBy("period", "zone", "demand").agg(F.count(F.lit(1)).alias("d_routes"))
+    pairs = s.join(d, ["period", "zone"]).where(keep)
+    return pairs.select(
+        "period",
+        "zone",
+        "supply",
+        "demand",
+        F.explode(F.sequence(F.lit(1), (F.col("s_routes") * F.col("d_routes")).cast("int"))).alias("_n"),
+    ).drop("_n")
 
 
 def route_oversupply(supply: DataFrame, demand: DataFrame) -> DataFrame:
     """Route pairs of a zone-hour where arrivals exceed departures."""
-    return (
-        _route_pairs(supply, demand)
-        .where(F.col("supply") > F.col("demand"))
-        .select("period", "zone", (F.col("supply") - F.col("demand")).alias("surplus"), F.lit(1).alias("observed"))
+    return _route_pairs(supply, demand, F.col("supply") > F.col("demand")).select(
+        "period", "zone", (F.col("supply") - F.col("demand")).alias("surplus"), F.lit(1).alias("observed")
     )
 
 
 def route_undersupply(supply: DataFrame, demand: DataFrame) -> DataFrame:
     """Route pairs of a zone-hour where departures exceed arrivals."""
-    return (
-        _route_pairs(supply, demand)
-        .where(F.col("supply") < F.col("demand"))
-        .select("period", "zone", (F.col("demand") - F.col("supply")).alias("deficit"), F.lit(1).alias("observed"))
+    return _route_pairs(supply, demand, F.col("supply") < F.col("demand")).select(
+        "period", "zone", (F.col("demand") - F.col("supply")).alias("deficit"), F.lit(1).alias("observed")
     )
 
 

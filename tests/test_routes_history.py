@@ -78,3 +78,17 @@ def test_borough_matching_ignores_case_accents_and_trailing_blanks(spark):
     assert got == [(1, 5), (2, 5), (3, 5)]
     index = {r.borough_key: r.borough_id for r in R.borough_index(zones).collect()}
     assert index == {" ile verte": 1, "ile verte": 2, "unknown": 3}
+
+
+def test_collapsed_fan_out_equals_naive_pairing(spark):
+    import random
+
+    rnd = random.Random(3)
+    sup = [(p, z, 1000 + i, rnd.randint(1, 4)) for p in range(3) for z in range(4) for i in range(rnd.randint(0, 6))]
+    dem = [(p, z, 2000 + i, rnd.randint(1, 4)) for p in range(3) for z in range(4) for i in range(rnd.randint(0, 6))]
+    supply = spark.createDataFrame(sup, "period int, zone int, route_key int, supply int")
+    demand = spark.createDataFrame(dem, "period int, zone int, route_key int, demand int")
+    naive_over = sorted((p, z, s - d, 1) for p, z, _, s in sup for q, y, _, d in dem if (p, z) == (q, y) and s > d)
+    naive_under = sorted((p, z, d - s, 1) for p, z, _, s in sup for q, y, _, d in dem if (p, z) == (q, y) and s < d)
+    assert sorted(tuple(r) for r in H.route_oversupply(supply, demand).collect()) == naive_over
+    assert sorted(tuple(r) for r in H.route_undersupply(supply, demand).collect()) == naive_under
