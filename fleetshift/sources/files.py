@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetshift.sources.storage import new_version
+
 
 def scan_parquet_glob(spark: SparkSession, pattern: str, base: str) -> DataFrame:
     """Read every Parquet file matching a wildcard such as ``base/pu_year=*/pu_month=*``.
@@ -20,15 +22,10 @@ def read_typed_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Deliver ``df`` as CSV with a header row, in ``df``'s order, under a new folder."""
-    df.write.mode("errorifexists").option("header", True).csv(path + "/" + _stamp())
-    return path
-
-
-def _stamp() -> str:
-    from fleetshift.sources.storage import new_version
-
-    return new_version()
+    """Deliver ``df`` as CSV with a header row, in ``df``'s order, under a new folder of ``path``."""
+    target = f"{path}/{new_version()}"
+    df.write.mode("errorifexists").option("header", True).csv(target)
+    return target
 
 
 def export_to_parquet(df: DataFrame, path: str, codec: str = "gzip", partition_by: list[str] | None = None) -> DataFrame:

@@ -10,8 +10,10 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 @pytest.fixture(scope="session")
 def spark():
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     builder = (
         SparkSession.builder.master("local[8]")
+        .config("spark.sql.warehouse.dir", warehouse)
         .appName("fleetshift-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
