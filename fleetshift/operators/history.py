@@ -122,15 +122,42 @@ def route_undersupply(supply: DataFrame, demand: DataFrame) -> DataFrame:
     )
 
 
+def zone_flow_totals(flows: DataFrame) -> DataFrame:
+    """Departures and arrivals per (period, zone) in one pass over the flows.
+
+    Each flow contributes a departure row at its pickup hour and zone and an
+    arrival row at its drop-off hour and zone; one aggregation sums both, so
+    the flows are read once and shuffled once.
+    """
+    sides = flows.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("pu_period").alias("period"),
+                    F.col("pu_zone").alias("zone"),
+                    F.col("demand").cast("long").alias("dep"),
+                    F.lit(0).cast("long").alias("arr"),
+                ),
+                F.struct(
+                    F.col("do_period").alias("period"),
+                    F.col("do_zone").alias("zone"),
+                    F.lit(0).cast("long").alias("dep"),
+                    F.col("demand").cast("long").alias("arr"),
+                ),
+            )
+        ).alias("s")
+    ).select("s.*")
+    return sides.groupBy("period", "zone").agg(F.sum("dep").alias("departures"), F.sum("arr").alias("arrivals"))
+
+
 def history_zone_balance(flows: DataFrame) -> DataFrame:
-    """Hourly arrivals against departures per zone, where both sides exist."""
-    departures = flows.groupBy(F.col("pu_period").alias("period"), F.col("pu_zone").alias("zone")).agg(
-        F.sum("demand").cast("long").alias("departures")
-    )
-    arrivals = flows.groupBy(F.col("do_period").alias("period"), F.col("do_zone").alias("zone")).agg(
-        F.sum("demand").cast("long").alias("arrivals")
-    )
-    return departures.join(arrivals, ["period", "zone"]).select(
+    """Hourly arrivals against departures per zone, where both sides exist.
+
+    Every flow carries at least one trip, so a zone-hour has a departures
+    total exactly when its departures are positive, and likewise arrivals.
+    """
+    totals = zone_flow_totals(flows).where((F.col("departures") > 0) & (F.col("arrivals") > 0))
+    return totals.select(
         "period", "zone", "departures", "arrivals", (F.col("arrivals") - F.col("departures")).alias("imbalance")
     )
 

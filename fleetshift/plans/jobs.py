@@ -33,6 +33,16 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return T.clean_trips(read_trips(spark, root))
 
 
+def _shared_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly flows checkpointed once, for jobs that read them on two sides.
+
+    Flows are an aggregate of the trips, far smaller than the trips, so both
+    the departure and the arrival side read the checkpoint instead of
+    scanning the trips twice.
+    """
+    return H.hourly_flows(_clean(spark, root)).checkpoint()
+
+
 def _balance(spark: SparkSession, root: str) -> B.ForecastBalance:
     return B.ForecastBalance(read_table(spark, root, "demand_forecast"), read_table(spark, root, "route_uploads"))
 
@@ -137,12 +147,12 @@ def hourly_route_supply(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_oversupply(spark: SparkSession, root: str) -> DataFrame:
-    flows = H.hourly_flows(_clean(spark, root))
+    flows = _shared_flows(spark, root)
     return H.route_oversupply(H.hourly_route_supply(flows), H.hourly_route_demand(flows))
 
 
 def route_undersupply(spark: SparkSession, root: str) -> DataFrame:
-    flows = H.hourly_flows(_clean(spark, root))
+    flows = _shared_flows(spark, root)
     return H.route_undersupply(H.hourly_route_supply(flows), H.hourly_route_demand(flows))
 
 
@@ -251,7 +261,7 @@ def copy_forecast_table(spark: SparkSession, root: str) -> DataFrame:
 def register_spark_tables(spark: SparkSession, root: str) -> DataFrame:
     """Register stored history and forecast folders in a ``forecasting`` database."""
     wh = Warehouse(spark)
-    flows = H.hourly_flows(_clean(spark, root))
+    flows = _shared_flows(spark, root)
     demand_path = _stored_path(wh, H.hourly_route_demand(flows), "route_demand_by_month", ["year", "month"])
     supply_path = _stored_path(wh, H.hourly_route_supply(flows), "route_supply", None)
     fflows_path = _stored_path(wh, _balance(spark, root).flows, "forecast_flows", None)
@@ -390,7 +400,7 @@ def schedule_with_donor_distance(spark: SparkSession, root: str, zone: int = SCH
 
 def publish_views(spark: SparkSession, root: str) -> DataFrame:
     """Publish history and forecast definitions as views; list them with their row counts."""
-    flows = H.hourly_flows(_clean(spark, root))
+    flows = _shared_flows(spark, root)
     views = {f"v_{k}": v for k, v in _history_views(flows).items()}
     views["v_history_zone_balance"] = H.history_zone_balance(flows)
     fb = _balance(spark, root)
