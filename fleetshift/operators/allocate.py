@@ -209,3 +209,26 @@ def stock_conserving_allocation(ranked: DataFrame) -> DataFrame:
     """
     cols = ranked.select("period", "zone", "deficit", "from_zone", "surplus", "rank")
     return cols.groupBy("period").applyInPandas(_conserve_period, STOCK_SCHEMA)
+
+
+def deficit_coverage_by_zone(unmet: DataFrame) -> DataFrame:
+    """Per receiving zone over a range: short hours, total deficit, vehicles allocated and coverage.
+
+    Shows which zones the nearest-first rule leaves short again and again,
+    the input for moving standing stock rather than dispatching hourly.
+    """
+    return unmet.groupBy("zone").agg(
+        F.count(F.lit(1)).alias("deficit_hours"),
+        F.sum("deficit").cast("long").alias("total_deficit"),
+        F.sum("allocated").cast("long").alias("allocated"),
+        F.sum("shortfall").cast("long").alias("shortfall"),
+        F.sum(F.when(F.col("shortfall") > 0, 1).otherwise(0)).cast("long").alias("hours_short"),
+    ).select(
+        "zone",
+        "deficit_hours",
+        "hours_short",
+        "total_deficit",
+        "allocated",
+        "shortfall",
+        F.when(F.col("total_deficit") > 0, F.col("allocated") / F.col("total_deficit")).alias("coverage"),
+    )

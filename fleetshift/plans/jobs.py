@@ -319,6 +319,10 @@ def unmet_deficits(spark: SparkSession, root: str) -> DataFrame:
     return A.unmet_deficits(numbered, allocation)
 
 
+def deficit_coverage_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return A.deficit_coverage_by_zone(unmet_deficits(spark, root))
+
+
 def donor_overcommitment(spark: SparkSession, root: str) -> DataFrame:
     fb, candidates = _candidates(spark, root)
     return A.donor_overcommitment(A.allocate_nearest(A.rank_donors(candidates)), fb.surpluses)
