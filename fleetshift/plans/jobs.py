@@ -421,11 +421,11 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_route_distance_median(spark: SparkSession, root: str) -> DataFrame:
-    """Median distance per route from a quantile sketch (rank error about 1/10000)."""
+    """Median distance per route from a quantile sketch (rank error at most 1/1000 of the route's trips)."""
     trips = T.with_guarded_keys(_clean(spark, root))
     return trips.groupBy("route_key").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.percentile_approx("distance", 0.5, 10000).alias("median_distance"),
+        F.percentile_approx("distance", 0.5, 1000).alias("median_distance"),
     )
 
 
