@@ -430,10 +430,16 @@ def approx_route_distance_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_active_routes_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct routes per pickup hour from a HyperLogLog++ sketch (1% standard error)."""
+    """Distinct routes per pickup hour from a mergeable HLL sketch.
+
+    The sketch keeps exact coupon lists while a group is small and switches
+    to a 2^14-bucket estimator (about 0.8% standard error) as it grows, so
+    quiet hours are counted exactly and busy ones within a few tenths of a
+    percent.
+    """
     trips = T.with_guarded_keys(T.filter_pickup_window(_clean(spark, root)))
     return trips.groupBy(K.period_key("pickup_ts").alias("period")).agg(
-        F.approx_count_distinct("route_key", 0.01).alias("active_routes")
+        F.hll_sketch_estimate(F.hll_sketch_agg("route_key", 14)).alias("active_routes")
     )
 
 
