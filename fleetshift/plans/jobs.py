@@ -8,6 +8,8 @@ tables write them under the session's storage root (see
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,14 @@ from fleetshift.streaming import streams as ST
 
 SCHEDULE_ZONE = 161
 
+log = logging.getLogger("fleetshift")
+
+
+def _report_load(name: str, stored: DataFrame) -> DataFrame:
+    """Log the row count of a table just stored (a count over its own files)."""
+    log.info("loaded %s: %d rows", name, stored.count())
+    return stored
+
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
     return T.clean_trips(read_trips(spark, root))
@@ -74,7 +84,7 @@ def ingest_raw_trips(spark: SparkSession, root: str) -> DataFrame:
     # folders and a busy month is split across tasks, instead of every task
     # writing a small file into every month.
     clean = clean.repartitionByRange("pickup_month", "pickup_ts")
-    stored = wh.write(clean, "clean_trips", codec="snappy", partition_by=["pickup_month"])
+    stored = _report_load("clean_trips", wh.write(clean, "clean_trips", codec="snappy", partition_by=["pickup_month"]))
     return stored.select(*T.TRIP_COLUMNS)
 
 
@@ -109,7 +119,7 @@ def preview_trips(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def build_zone_distances(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark).write(R.zone_distances(_clean(spark, root)), "zone_distances")
+    return _report_load("zone_distances", Warehouse(spark).write(R.zone_distances(_clean(spark, root)), "zone_distances"))
 
 
 def route_distances_strict(spark: SparkSession, root: str) -> DataFrame:
