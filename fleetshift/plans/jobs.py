@@ -25,7 +25,7 @@ from fleetshift.operators.reports import deployment_schedule, deployment_summary
 from fleetshift.plans import deploy as D
 from fleetshift.sources.files import export_csv, parquet_file_summary as file_summary
 from fleetshift.sources.storage import Warehouse, describe_schema, new_version, publish_view, shared_dir
-from fleetshift.sources.tables import ORDERS_SCHEMA, read_table, read_trips, table_path
+from fleetshift.sources.tables import ORDERS_SCHEMA, ROUTES_SCHEMA, read_table, read_trips, table_path
 from fleetshift.streaming import streams as ST
 
 SCHEDULE_ZONE = 161
@@ -131,10 +131,8 @@ def route_durations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_uploaded_routes(spark: SparkSession, root: str) -> DataFrame:
-    """Uploaded route statistics under their declared schema, registered by name."""
-    routes = read_table(spark, root, "route_uploads")
-    publish_view(routes, "route_uploads")
-    return routes
+    """Uploaded route statistics registered as a table under their declared schema."""
+    return Warehouse(spark).register_typed("route_uploads", table_path(root, "route_uploads"), ROUTES_SCHEMA)
 
 
 def parquet_file_summary(spark: SparkSession, root: str) -> DataFrame:

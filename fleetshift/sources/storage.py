@@ -74,6 +74,14 @@ class Warehouse:
         if partitioned:
             self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
 
+    def register_typed(self, name: str, path: str, schema: T.StructType) -> DataFrame:
+        """Register existing Parquet files under a declared schema; the codec comes from the files."""
+        q = quote(self.qualified(name))
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"DROP TABLE IF EXISTS {q}")
+        self.spark.sql(f"CREATE TABLE {q} ({columns}) USING parquet LOCATION '{path}'")
+        return self.spark.table(self.qualified(name))
+
     def write(
         self,
         df: DataFrame,
