@@ -1,6 +1,6 @@
 """Stored tables: write, register, replace whole or by period range.
 
-Every write lands in a fresh version folder ``{root}/{name}/v-<stamp>``; the
+Every write lands in a fresh version folder ``{root}/tables/{name}/v-<stamp>``; the
 catalog name is then pointed at it.  Nothing is deleted or overwritten in
 place, so a job that dies half-way leaves the previous version intact and a
 rerun simply publishes a new one.  Dropping a registration leaves its files,
