@@ -105,3 +105,16 @@ def test_scores_batch_and_stream_agree(spark, root):
     assert validated.count() == batch.count()
     whole_payload = validated.where(F.col("row_index") == 0)
     assert whole_payload.where(F.col("valid") | F.col("period").isNotNull() | F.col("error").isNull()).count() == 0
+
+
+def test_forecast_departures_equal_arrivals(spark, root):
+    demand = jobs.forecast_zone_demand(spark, root).agg(F.sum(F.col("demand").cast("decimal(38,3)"))).first()[0]
+    supply = jobs.forecast_zone_supply(spark, root).agg(F.sum(F.col("supply").cast("decimal(38,3)"))).first()[0]
+    assert demand == supply
+
+
+def test_history_departures_equal_arrivals(spark, root):
+    flows = jobs.hourly_flows(spark, root)
+    demand = jobs.hourly_route_demand(spark, root).agg(F.sum("demand")).first()[0]
+    supply = jobs.hourly_route_supply(spark, root).agg(F.sum("supply")).first()[0]
+    assert demand == supply == flows.agg(F.sum("demand")).first()[0] == jobs.trips_in_window(spark, root).count()

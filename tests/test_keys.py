@@ -65,3 +65,17 @@ def test_integer_avg_truncates(spark):
     df = spark.createDataFrame([(1,), (2,), (2,)], "x int")
     assert df.agg(K.integer_avg("x").alias("a")).first().a == 1
     assert df.agg(F.sum("x")).first()[0] == 5
+
+
+def test_route_key_split_inverts_key(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.tuples(st.integers(0, 999), st.integers(0, 999)), min_size=1, max_size=50))
+    def check(pairs):
+        df = spark.createDataFrame(pairs, "p int, d int").select(K.route_key("p", "d").alias("k"), "p", "d")
+        o, d = K.split_route_key("k")
+        assert df.where((o != F.col("p")) | (d != F.col("d"))).count() == 0
+
+    check()
