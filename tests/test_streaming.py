@@ -6,7 +6,7 @@ from fleetshift.streaming import streams as ST
 from fleetshift.sources.tables import TRIPS_SCHEMA
 
 
-def write_month_folders(spark, root):
+def write_month_folders(spark, root, name="trips"):
     """Trip files in pu_year/pu_month folders, one file per month, with a late and a far-off row."""
     rows = []
     for month in (1, 2, 3):
@@ -21,13 +21,13 @@ def write_month_folders(spark, root):
     df = spark.createDataFrame(rows, TRIPS_SCHEMA)
     for month in (1, 2, 3):
         df.where(f"pu_month = {month}").drop("pu_year", "pu_month").coalesce(1).write.parquet(
-            os.path.join(root, "trips", "pu_year=2019", f"pu_month={month}")
+            os.path.join(root, name, "pu_year=2019", f"pu_month={month}")
         )
     return df
 
 
 def multiset(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def test_ingest_stream_survives_a_restart(spark, scratch):
@@ -70,3 +70,16 @@ def test_single_file_source(spark, scratch):
     spark.read.schema(TRIPS_SCHEMA).parquet(os.path.join(scratch, "trips")).coalesce(1).write.parquet(path)
     out = ST.ingest_trip_stream(spark, path, os.path.join(scratch, "o"), os.path.join(scratch, "c"))
     assert out.count() == clean_trips(batch).count()
+
+
+def test_batch_scan_reads_month_folders(spark, scratch):
+    from fleetshift.plans import jobs
+
+    batch = write_month_folders(spark, os.path.join(scratch, "data"), name="trips.parquet")
+    scanned = jobs.scan_trip_files(spark, os.path.join(scratch, "data"))
+    cols = [f.name for f in TRIPS_SCHEMA.fields]
+    assert multiset(scanned, cols) == multiset(batch, cols)
+    assert [r.column_name for r in jobs.describe_trip_schema(spark, os.path.join(scratch, "data")).collect()][-2:] == [
+        "pu_year",
+        "pu_month",
+    ]
