@@ -61,6 +61,11 @@ def hourly_flows(
     )
 
 
+def mark_observed(df: DataFrame) -> DataFrame:
+    """Flag rows as observed history (constant 1), as opposed to forecast rows."""
+    return df.withColumn("observed", F.lit(1))
+
+
 def hourly_route_demand(flows: DataFrame) -> DataFrame:
     """Observed departures per pickup hour, zone and route; the model's input table."""
     return (
@@ -73,7 +78,7 @@ def hourly_route_demand(flows: DataFrame) -> DataFrame:
             F.max("hour").alias("hour"),
             F.sum("demand").cast("int").alias("demand"),
         )
-        .withColumn("observed", F.lit(1))
+        .transform(mark_observed)
     )
 
 
@@ -82,7 +87,7 @@ def hourly_route_supply(flows: DataFrame) -> DataFrame:
     return (
         flows.groupBy(F.col("do_period").alias("period"), F.col("do_zone").alias("zone"), "route_key")
         .agg(F.max("do_hour_start").alias("hour_start"), F.sum("demand").cast("int").alias("supply"))
-        .withColumn("observed", F.lit(1))
+        .transform(mark_observed)
     )
 
 

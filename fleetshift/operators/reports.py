@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetshift.functions import keys as K
 from fleetshift.operators.joins import join_small
 
 
+def order_report(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Sort a report ascending by its keys, unknown values first."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def deployment_summary(
     stored_demand: DataFrame,
     deficits: DataFrame,
@@ -33,14 +39,14 @@ def deployment_summary(
         .select(
             "period",
             "zone",
-            F.coalesce(F.col("demand"), F.lit(0)).cast("int").alias("demand"),
-            F.coalesce(F.col("deficit"), F.lit(0)).cast("int").alias("deficit"),
-            F.coalesce(F.col("surplus"), F.lit(0)).cast("int").alias("surplus"),
-            F.coalesce(F.col("suggested_deployment"), F.lit(0)).cast("int").alias("suggested_deployment"),
+            K.zero_if_null("demand").cast("int").alias("demand"),
+            K.zero_if_null("deficit").cast("int").alias("deficit"),
+            K.zero_if_null("surplus").cast("int").alias("surplus"),
+            K.zero_if_null("suggested_deployment").cast("int").alias("suggested_deployment"),
         )
     )
     if zone is not None:
-        return out.drop("zone").orderBy("period")
+        return order_report(out.drop("zone"), ["period"])
     return out
 
 
@@ -76,5 +82,5 @@ def deployment_schedule(
         "period", "zone", "deficit", "quantity", "from_zone", "avg_distance"
     )
     if zone is not None:
-        return out.drop("zone").orderBy(F.col("period"), F.col("avg_distance").asc_nulls_first())
+        return order_report(out.drop("zone"), ["period", "avg_distance"])
     return out
