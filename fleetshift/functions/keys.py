@@ -33,6 +33,11 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(t) -> Column:
+    """A wall-clock timestamp literal, built from text so no time zone touches it."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def date_parts(ts: Column | str) -> tuple[Column, Column, Column, Column]:
     """Year, month, day and hour of a timestamp."""
     t = col(ts)

@@ -80,7 +80,7 @@ def filter_pickup_window(
     """Trips whose pickup lies in ``[start, end]``, both bounds inclusive."""
     return trips.where(
         F.col("pickup_ts").between(
-            F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+            K.wall_clock(start), K.wall_clock(end)
         )
     )
 
@@ -90,8 +90,8 @@ def filter_pickup_dates(trips: DataFrame, first: dt.date, last: dt.date) -> Data
     lo = dt.datetime.combine(first, dt.time())
     hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
     return trips.where(
-        (F.col("pickup_ts") >= F.lit(lo).cast("timestamp_ntz"))
-        & (F.col("pickup_ts") < F.lit(hi).cast("timestamp_ntz"))
+        (F.col("pickup_ts") >= K.wall_clock(lo))
+        & (F.col("pickup_ts") < K.wall_clock(hi))
     )
 
 

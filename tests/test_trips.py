@@ -53,3 +53,14 @@ def test_window_bounds_are_inclusive(spark):
 def test_repeated_rows_stay_repeated(spark):
     rows = [(P, Q, 1.0, "1", "2")] * 3
     assert T.clean_trips(raw(spark, rows)).count() == 3
+
+
+def test_window_ignores_session_time_zone(spark):
+    edge = dt.datetime(2019, 6, 30, 0, 0, 0)
+    rows = [(edge, edge, 1.0, "1", "2"), (edge + dt.timedelta(seconds=1), edge, 1.0, "1", "2")]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        kept = T.filter_pickup_window(T.clean_trips(raw(spark, rows))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.pickup_ts for r in kept] == [edge]
