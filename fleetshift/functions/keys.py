@@ -123,6 +123,21 @@ def split_route_key(key: Column | str) -> tuple[Column, Column]:
     return ((offset - remainder) / ZONE_FACTOR).cast("int"), remainder.cast("int")
 
 
+def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (fraction dropped), counted on the wall clock.
+
+    Subtracting two wall-clock timestamps gives an interval with no time zone
+    involved; ``timestamp_diff`` would pass through the session zone and
+    miscount a time that falls in a daylight-saving gap.
+    """
+    d = col(end) - col(start)
+
+    def unit(name: str) -> Column:
+        return F.extract(F.lit(name), d)
+
+    return (unit("DAY") * 86400 + unit("HOUR") * 3600 + unit("MINUTE") * 60 + F.floor(unit("SECOND"))).cast("long")
+
+
 def zero_if_null(x: Column | str) -> Column:
     return F.coalesce(col(x), F.lit(0))
 

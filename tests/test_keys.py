@@ -79,3 +79,15 @@ def test_route_key_split_inverts_key(spark):
         assert df.where((o != F.col("p")) | (d != F.col("d"))).count() == 0
 
     check()
+
+
+def test_whole_seconds_ignore_daylight_saving_gaps(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2018, 3, 11, 1, 56, 13), dt.datetime(2018, 3, 11, 2, 36, 47, 900000))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        assert df.select(K.whole_seconds_between("a", "b").alias("s")).first().s == 2434
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
