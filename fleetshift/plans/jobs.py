@@ -259,13 +259,24 @@ def copy_forecast_table(spark: SparkSession, root: str) -> DataFrame:
     """Copy the forecast into a new table and prove the copy both ways."""
     source = read_table(spark, root, "demand_forecast")
     copy = Warehouse(spark).write(source, "forecast_copy")
-    missing = source.exceptAll(copy).limit(1).count()
-    extra = copy.exceptAll(source).limit(1).count()
-    if missing or extra:
+    if not same_rows(source, copy):
         raise RuntimeError("forecast copy differs from its source")
     return copy
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two frames hold the same rows as multisets, in one shuffle.
+
+    Rows of ``a`` count +1 and rows of ``b`` -1; grouping on every column
+    (nulls and NaN group together) leaves a non-zero balance exactly where
+    the two differ, in either direction.
+    """
+    cols = a.columns
+    tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(-1).alias("_side")))
+    unbalanced = tagged.groupBy(*cols).agg(F.sum("_side").alias("_n")).where(F.col("_n") != 0)
+    return unbalanced.limit(1).count() == 0
+
+
 def register_spark_tables(spark: SparkSession, root: str) -> DataFrame:
     """Register stored history and forecast folders in a ``forecasting`` database."""
     wh = Warehouse(spark)
