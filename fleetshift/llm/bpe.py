@@ -30,6 +30,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 ASCII_WORDS = re.compile(
     r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\x09-\x0D\x20A-Za-z0-9]+|[\x09-\x0D\x20]+(?![^\x09-\x0D\x20])|[\x09-\x0D\x20]+"
 )
+ID = np.dtype(np.int32)
 LONGEST = 48  # bytes of a word in the lexicon
 MERGED_TOGETHER = 64  # bytes of a word that is merged along with others of its length
 
@@ -61,7 +62,7 @@ class Vocabulary:
         self._pairs, self._order, self._merged = (left << 32 | right)[order], order, merged
 
     def merge(self, words: list[bytes]) -> np.ndarray:
-        """The ids of each word: the earliest merge of the file goes first, leftmost first among equals."""
+        """The packed ids of each word: the earliest merge of the file goes first, leftmost first among equals."""
         out = np.empty(len(words), object)
         for at, letters in by_length(words, MERGED_TOGETHER):
             ids = self.byte_ids[letters]
@@ -70,7 +71,7 @@ class Vocabulary:
                 # Every word left has the same number of ids, as each pass merges one pair of each.
                 best = ranks.min(1, initial=len(self._merged))
                 live = best < len(self._merged)
-                out[at[~live]] = _tuples(ids[~live])
+                out[at[~live]] = pack(ids[~live])
                 at, ids, ranks, best = at[live], ids[live], ranks[live], best[live]
                 if not len(at):
                     break
@@ -92,7 +93,7 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
         return np.where(self._pairs[at] == pair, self._order[at], len(self._merged))
 
-    def _merge_long(self, word: bytes) -> tuple[int, ...]:
+    def _merge_long(self, word: bytes) -> bytes:
         """The same for one long word, merging all places of the best pair in each pass."""
         ids = [int(self.byte_ids[b]) for b in word]
         while found := [x for x in map(self.ranks.get, zip(ids, ids[1:])) if x]:
@@ -103,7 +104,7 @@ class Vocabulary:
                 out.append(best[1] if fits else ids[i])
                 i += 1 + fits
             ids = out
-        return tuple(ids)
+        return np.array(ids, ID).tobytes()
 
 
 def by_length(words: list[bytes], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -114,8 +115,10 @@ def by_length(words: list[bytes], most: int) -> Iterator[tuple[np.ndarray, np.nd
         yield at, np.frombuffer(b"".join([words[i] for i in at]), np.uint8).reshape(len(at), length)
 
 
-def _tuples(rows: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(tuple, rows.tolist()), object, len(rows))
+def pack(rows: np.ndarray) -> np.ndarray:
+    """Each row of ids as bytes, which take a fraction of the memory of a tuple."""
+    data, step = rows.astype(ID).tobytes(), rows.shape[1] * ID.itemsize
+    return np.fromiter((data[i : i + step] for i in range(0, len(data), step)), object, len(rows))
 
 
 class Lexicon:
@@ -192,9 +195,12 @@ class Codec:
                 ids = lexicon.find(data)
                 unseen = [i for i, found in enumerate(ids) if found is None]
                 ids[unseen] = vocabulary.merge([data[i] for i in unseen])
+                for i, word in enumerate(words):
+                    if word in special:
+                        ids[i] = np.array([special[word]], ID).tobytes()
                 return (ids,)
 
-            memo = WordMemo(ids_of, 500_000)
+            memo = WordMemo(ids_of, 700_000)
 
             def words_of(text: str) -> list:
                 if not any(s in text for s in special):
@@ -208,8 +214,7 @@ class Codec:
                     rows = memo.rows([w for ws in words for w in ws])
                     ends = np.cumsum([0, *map(len, words)])
                     for t, a, b in zip(texts, ends, ends[1:]):
-                        ids = list(chain.from_iterable(memo.columns[0][rows[a:b]])) if a < b else []
-                        out.append(np.array(ids, np.int32))
+                        out.append(np.frombuffer(b"".join(memo.columns[0][rows[a:b]]) if a < b else b"", ID))
                 yield pd.Series(out, dtype=object)
 
         return encode.asNondeterministic()(text)
@@ -239,7 +244,10 @@ def _share(spark: SparkSession, data: bytes) -> str:
     return name
 
 
-def frequent_words(docs: DataFrame, text: str = "text", most: int = 50_000) -> list[str]:
-    """The `most` most frequent words of all texts, ties to the smaller word."""
-    counted = count_words(docs, text)
-    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
+def frequent_words(docs: DataFrame, text: str = "text", every: int = 2_000_000) -> list[str]:
+    """Words that occur at least once in `every` characters of all texts together.
+
+    With the space after it a word takes two characters or more, so there are at most every / 2 such words.
+    """
+    characters = docs.agg(F.sum(F.length(text))).first()[0] or 0
+    return [r.word for r in count_words(docs, text).where(F.col("n") * every >= characters).select("word").collect()]

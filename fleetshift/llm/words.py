@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD = re.compile(WORD_PATTERN)
 #: Texts are worked on in slices of about this many characters, so that memory does not follow a batch's size.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 
 def text_slices(texts: Iterable[str | None], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
