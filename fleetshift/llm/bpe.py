@@ -200,7 +200,7 @@ class Codec:
                         ids[i] = np.array([special[word]], ID).tobytes()
                 return (ids,)
 
-            memo = WordMemo(ids_of, 700_000)
+            memo = WordMemo(ids_of, 400_000)
 
             def words_of(text: str) -> list:
                 if not any(s in text for s in special):
