@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -183,14 +183,14 @@ class Codec:
         """The token ids of a text."""
         parts, name, shape = self._parts, self._file, self._shape
 
-        @F.pandas_udf("array<int>")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("array<int>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary, lexicon = parts.value
             lexicon.table = np.memmap(SparkFiles.get(name), np.int32, "r", shape=shape)
             special = vocabulary.special
             cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
-            def ids_of(words: list[str]) -> tuple[np.ndarray]:
+            def ids_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
                 data = [w.encode() for w in words]
                 ids = lexicon.find(data)
                 unseen = [i for i, found in enumerate(ids) if found is None]
@@ -198,9 +198,9 @@ class Codec:
                 for i, word in enumerate(words):
                     if word in special:
                         ids[i] = np.array([special[word]], ID).tobytes()
-                return (ids,)
+                return ids, np.fromiter(map(len, ids), np.int64, len(ids)) // ID.itemsize
 
-            memo = WordMemo(ids_of, 400_000)
+            memo = WordMemo(ids_of)
 
             def words_of(text: str) -> list:
                 if not any(s in text for s in special):
@@ -208,14 +208,18 @@ class Codec:
                 return [w for p in cut.split(text) for w in ([p] if p in special else split_words(p))]
 
             for batch in batches:
-                out = []
-                for texts in text_slices(batch):
+                ids, counts = [], []
+                for texts in text_slices(x.as_py() for x in batch):
                     words = [words_of(t) for t in texts]
                     rows = memo.rows([w for ws in words for w in ws])
-                    ends = np.cumsum([0, *map(len, words)])
-                    for t, a, b in zip(texts, ends, ends[1:]):
-                        out.append(np.frombuffer(b"".join(memo.columns[0][rows[a:b]]) if a < b else b"", ID))
-                yield pd.Series(out, dtype=object)
+                    if len(rows):
+                        ids.append(np.frombuffer(b"".join(memo.columns[0][rows]), ID))
+                        before = np.cumsum([0, *memo.columns[1][rows]])
+                    else:
+                        before = np.zeros(1, np.int64)
+                    counts.append(np.diff(before[np.cumsum([0, *map(len, words)])]))
+                ends = np.cumsum(np.concatenate([[0], *counts]))[: len(batch) + 1]
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, ID), *ids])))
 
         return encode.asNondeterministic()(text)
 
@@ -223,11 +227,15 @@ class Codec:
         """The text of token ids, special tokens included. Bytes that form no character become U+FFFD."""
         parts = self._parts
 
-        @F.pandas_udf("string")
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("string")
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             token = parts.value[0].tokens.__getitem__
             for batch in batches:
-                yield pd.Series([b"".join(map(token, x.tolist())).decode("utf-8", "replace") if x is not None else "" for x in batch], dtype=object)
+                texts = [pa.array([], pa.string())]
+                for i in range(0, len(batch), 512):
+                    found = (x.values.to_numpy().tolist() if x.is_valid else [] for x in batch[i : i + 512])
+                    texts.append(pa.array([b"".join(map(token, x)).decode("utf-8", "replace") for x in found], pa.string()))
+                yield pa.concat_arrays(texts)
 
         return decode.asNondeterministic()(ids)
 
