@@ -19,8 +19,8 @@ from fleetshift.sources.tables import table_path
 def keep_recognised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents for which one language is likelier than all others together; texts without a letter go."""
     model = language.fit_languages(docs, tokenizer("piece_bpe_32k.model", None))
-    found = docs.withColumn("_found", language.predict_language(F.col("text"), model))
-    return found.where((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") > 0.5)).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("row"), language.predict_language(F.col("text"), model).alias("found"))
+    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") > 0.5)).select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -96,9 +96,10 @@ def mixed_texts(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text: str
 
     A document that is taken in part keeps its first words, joined by single spaces.
     """
-    taken = mix.select(F.col("key").alias("_key"), F.col("words").alias("_words"), F.col("slot").alias("_slot"))
-    words = F.regexp_extract_all(F.col(text), F.lit(WORD_PATTERN), F.lit(0))
-    part = F.regexp_count(F.col(text), F.lit(WORD_PATTERN)) > F.col("_words")
-    cut = F.when(part, F.array_join(F.slice(words, 1, F.col("_words").cast("int")), " ")).otherwise(F.col(text))
-    joined = docs.join(taken, F.col(key) == F.col("_key")).withColumn(text, cut)
-    return joined.repartitionByRange("_slot", "_key").sortWithinPartitions("_slot", "_key").select(*docs.columns)
+    whole = F.col("row")[text]
+    words = F.regexp_extract_all(whole, F.lit(WORD_PATTERN), F.lit(0))
+    part = F.regexp_count(whole, F.lit(WORD_PATTERN)) > F.col("words")
+    cut = F.when(part, F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")).otherwise(whole)
+    joined = docs.select(F.struct("*").alias("row"), F.col(key).alias("key")).join(mix, "key")
+    ordered = joined.repartitionByRange("slot", "key").sortWithinPartitions("slot", "key")
+    return ordered.select(*(cut.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

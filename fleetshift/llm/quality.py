@@ -134,15 +134,16 @@ def judge_tokens(measured: DataFrame, figures: str, group: Column, reach: float
     texts, all of them counted; few tokens vary more, so short texts have wider bands. LIMITS hold besides.
     `group` may be null, which is a group too. `measured` is read twice, so it should be stored.
     """
-    ratio, tokens = F.col(figures)["chars_per_token"], F.greatest(F.col(figures)["n_tokens"], F.lit(1))
-    grouped = measured.withColumn("_group", F.coalesce(group.cast("string"), F.lit("")))
-    quartiles = F.percentile_approx(ratio, [0.25, 0.75], 10_000).alias("_quartiles")
-    bands = grouped.where(tokens > 1).groupBy("_group").agg(quartiles)
-    low, high = F.col("_quartiles")[0], F.col("_quartiles")[1]
+    own = F.col("own")
+    ratio, tokens = own["chars_per_token"], F.greatest(own["n_tokens"], F.lit(1))
+    grouped = measured.select(F.struct("*").alias("row"), F.col(figures).alias("own"), F.coalesce(group.cast("string"), F.lit("")).alias("group"))
+    quartiles = F.percentile_approx(ratio, [0.25, 0.75], 10_000).alias("quartiles")
+    bands = grouped.where(tokens > 1).groupBy("group").agg(quartiles)
+    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     room = reach * (high - low) * F.sqrt(1 + 100 / tokens)
     limited = F.lit(False)
     for script, (bytes_, entropy) in LIMITS.items():
-        good = (F.col(figures)["byte_share"] <= bytes_) & (F.col(figures)["entropy"] >= entropy)
-        limited = F.when(F.col(figures)["script"] == script, good).otherwise(limited)
+        good = (own["byte_share"] <= bytes_) & (own["entropy"] >= entropy)
+        limited = F.when(own["script"] == script, good).otherwise(limited)
     verdict = limited & F.coalesce(ratio.between(low - room, high + room), F.lit(True))
-    return grouped.join(bands, "_group", "left").withColumn(name, verdict).select(*measured.columns, name)
+    return grouped.join(bands, "group", "left").select("row.*", verdict.alias(name))

@@ -67,17 +67,18 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int, seed: int = 0, p
     """Add `shard` (from 0) and `slot`, the row's place in its shard (gapless from 0).
 
     `key` should tell rows apart: it seeds the random orders. Rows with equal or null keys are all kept, in
-    any order among themselves. An empty table gives an empty one. `rows` is read three times: pass few
+    any order among themselves. Columns named `shard` or `slot` are replaced. An empty table gives an empty one. `rows` is read three times: pass few
     columns and join the rest on the key, or use `write_shards`.
     """
     parts = max(1, math.ceil(rows.count() / partition_rows))
-    hashed = lambda use: F.xxhash64(F.lit(f"{seed} {use}"), F.col(key))
-    dealt = rows.withColumn("_part", F.pmod(hashed("partition"), F.lit(parts)))
+    hashed = lambda use: F.xxhash64(F.lit(f"{seed} {use}"), "key")
+    kept = rows.drop("shard", "slot")
+    dealt = kept.select(F.struct("*").alias("row"), F.col(key).alias("key")).withColumn("_part", F.pmod(hashed("partition"), F.lit(parts)))
     counts = dict(dealt.groupBy("_part").count().collect())
     matrix = communication_matrix([counts.get(p, 0) for p in range(parts)], shards, seed)
     ends = [(p, [sum(sent[: s + 1]) for s in range(shards)]) for p, sent in enumerate(matrix)]
     sent = rows.sparkSession.createDataFrame(ends, "_part long, _ends array<long>")
-    local = Window.partitionBy("_part").orderBy(hashed("send"), key)
+    local = Window.partitionBy("_part").orderBy(hashed("send"), "key")
     exchanged = (
         dealt.withColumn("_rank", F.row_number().over(local))
         .join(sent, "_part")
@@ -85,8 +86,8 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int, seed: int = 0, p
         .drop("_part", "_rank", "_ends")
         .withColumns({"_bucket": F.pmod(hashed("arrive"), F.lit(parts)), "_order": hashed("permute"), "_one": F.lit(1)})
     )
-    placed = running_total(exchanged, ["shard"], "_bucket", ["_order", key], "_one", "slot")
-    return placed.drop("_bucket", "_order", "_one")
+    placed = running_total(exchanged, ["shard"], "_bucket", ["_order", "key"], "_one", "slot")
+    return placed.select("row.*", "shard", "slot")
 
 
 def write_shards(rows: DataFrame, placed: DataFrame, key: str, path: str, shard_files: int = 1) -> None:
