@@ -1,7 +1,7 @@
 """Scalar column expressions shared by every job.
 
-All of them are native Spark expressions, so they stay inside whole-stage
-code generation; none is a Python UDF.
+All but ``without_accents``, which serves small lookup tables, are native Spark
+expressions, so they stay inside whole-stage code generation.
 
 Vocabulary: a *period* is the integer ``yyyyMMddHH`` of an hour, its *hour
 start* is the wall-clock timestamp of minute 0, and a *route key* is
@@ -10,20 +10,19 @@ start* is the wall-clock timestamp of minute 0, and a *route key* is
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROUTE_KEY_BASE = 1000000
 ZONE_FACTOR = 1000
 
 # A zone id given as text passes when, without surrounding blanks, it is an
 # optional sign followed by ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-# Accented Latin letters and their plain forms, used to build readable
-# case- and accent-free keys.  Matching itself uses the ICU collation below.
-ACCENTED = "àáâãäåāăąçćčďèéêëēĕėęěìíîïĩīĭįñńňòóôõöøōŏőùúûüũūŭůűųýÿźżž"
-UNACCENTED = "aaaaaaaaacccdeeeeeeeeeiiiiiiiinnnooooooooouuuuuuuuuuyyzzz"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Case-, accent- and trailing-blank-insensitive collation for names.
 INSENSITIVE_COLLATION = "UNICODE_CI_AI_RTRIM"
@@ -33,6 +32,13 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@F.pandas_udf(T.StringType())
+def without_accents(names: pd.Series) -> pd.Series:
+    """Text without combining marks, ``ø`` as ``o``."""
+    apart = names.str.normalize("NFD").str.replace("ø", "o")
+    return apart.map(lambda name: "".join(c for c in name if not unicodedata.combining(c)), na_action="ignore")
+
+
 def wall_clock(t) -> Column:
     """A wall-clock timestamp literal, built from text so no time zone touches it."""
     return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
@@ -112,8 +118,8 @@ def strict_zone_id(text: Column | str) -> Column:
 
 
 def route_key(pu: Column | str, do: Column | str) -> Column:
-    """``1000000 + 1000 * pu + do``."""
-    return (F.lit(ROUTE_KEY_BASE) + col(pu) * ZONE_FACTOR + col(do)).cast("int")
+    """``1000000 + 1000 * pu + do``; null where zone ids are so large that no int holds it."""
+    return (F.lit(ROUTE_KEY_BASE) + col(pu).cast("long") * ZONE_FACTOR + col(do)).try_cast("int")
 
 
 def split_route_key(key: Column | str) -> tuple[Column, Column]:
@@ -153,8 +159,11 @@ def insensitive(text: Column | str) -> Column:
 
 
 def plain_key(text: Column | str) -> Column:
-    """Lower-case text without trailing blanks or accents: ``'Île Verte '`` -> ``'ile verte'``."""
-    return F.translate(F.lower(F.rtrim(col(text))), ACCENTED, UNACCENTED)
+    """Lower-case text without trailing blanks or accents: ``'Île Verte '`` -> ``'ile verte'``.
+
+    Meant for lookup tables: letters are taken apart in Python.
+    """
+    return without_accents(F.lower(F.rtrim(col(text))))
 
 
 def text_group_key(text: Column | str) -> Column:

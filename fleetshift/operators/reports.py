@@ -84,3 +84,16 @@ def deployment_schedule(
     if zone is not None:
         return order_report(out.drop("zone"), ["period", "avg_distance"])
     return out
+
+
+def order_changes(standing: DataFrame, new: DataFrame) -> DataFrame:
+    """Vehicles per (period, receiving zone, sending zone) on either side, where the totals differ."""
+    keys = [F.col("fcst_period").alias("period"), F.col("fcst_zone").alias("zone"), "from_zone"]
+    none = F.lit(0).cast("long")
+    sides = standing.select(*keys, F.col("quantity").cast("long").alias("old"), none.alias("new")).unionByName(
+        new.select(*keys, none.alias("old"), F.col("quantity").cast("long").alias("new"))
+    )
+    totals = sides.groupBy("period", "zone", "from_zone").agg(
+        F.sum("old").alias("standing_quantity"), F.sum("new").alias("new_quantity")
+    )
+    return totals.withColumn("change", F.col("new_quantity") - F.col("standing_quantity")).where("change != 0")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from fleetshift.operators.allocate import DEFAULT_HI, DEFAULT_LO, allocate
 from fleetshift.operators.balance import ForecastBalance
-from fleetshift.sources.storage import Warehouse
+from fleetshift.sources.storage import Warehouse, typed
 from fleetshift.sources.tables import ORDERS_SCHEMA
 
 ZONE_DEMAND_SCHEMA = T.StructType(
@@ -58,6 +58,27 @@ def refresh_balance_tables(wh: Warehouse, forecast: DataFrame, routes: DataFrame
     )
 
 
+def stored_balances(wh: Warehouse) -> Balances | None:
+    """The balance tables as the last refresh left them, or nothing if one is missing."""
+    names = (ZONE_DEMAND_TABLE, SURPLUS_TABLE, DEFICIT_TABLE)
+    return Balances(*map(wh.read, names)) if all(map(wh.exists, names)) else None
+
+
+def plan_orders(
+    forecast: DataFrame, routes: DataFrame, standing: DataFrame, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI
+) -> tuple[Balances, DataFrame]:
+    """The balances and the orders table that the procedure would leave, without storing either."""
+    fb = ForecastBalance(forecast, routes)
+    b = Balances(
+        demand=typed(fb.stored_demand, ZONE_DEMAND_SCHEMA),
+        surpluses=typed(fb.surpluses, SURPLUS_SCHEMA).checkpoint(),
+        deficits=typed(fb.deficits, DEFICIT_SCHEMA).checkpoint(),
+    )
+    new = typed(orders_from_allocation(allocate(b.deficits, routes, b.surpluses, lo, hi)), ORDERS_SCHEMA)
+    kept = typed(standing, ORDERS_SCHEMA).where(~F.col("fcst_period").between(lo, hi))
+    return b, kept.unionByName(new).checkpoint()
+
+
 def orders_from_allocation(allocation: DataFrame) -> DataFrame:
     return allocation.select(
         F.col("period").alias("fcst_period"),
@@ -73,14 +94,12 @@ def make_deploy_orders(
     routes: DataFrame,
     lo: int = DEFAULT_LO,
     hi: int = DEFAULT_HI,
-    balances: Balances | None = None,
 ) -> DataFrame:
-    """Run the procedure for ``lo..hi`` and return the whole orders table after it.
+    """Refresh the balances, run the procedure for ``lo..hi`` and return the whole orders table after it.
 
-    Pass ``balances`` to reuse tables refreshed earlier from the same
-    forecast.  A rerun with the same inputs publishes the same rows.
+    A rerun with the same inputs publishes the same rows.
     """
-    b = balances or refresh_balance_tables(wh, forecast, routes)
+    b = refresh_balance_tables(wh, forecast, routes)
     allocation = allocate(b.deficits, routes, b.surpluses, lo, hi)
     return wh.replace_range(ORDERS_TABLE, orders_from_allocation(allocation), "fcst_period", lo, hi, ORDERS_SCHEMA)
 
@@ -105,13 +124,8 @@ def day_ranges(first_day: int, days: int) -> list[tuple[int, int]]:
 def daily_deploy_orders(
     wh: Warehouse, forecast: DataFrame, routes: DataFrame, first_day: int, days: int
 ) -> DataFrame:
-    """Run the procedure once per day in date order, each run replacing only its day.
-
-    The balances are refreshed once; every daily run reads the same stored
-    tables, exactly as a run that refreshed them again would.
-    """
-    balances = refresh_balance_tables(wh, forecast, routes)
+    """Run the whole procedure once per day in date order, each run replacing only its day."""
     out = None
     for lo, hi in day_ranges(first_day, days):
-        out = make_deploy_orders(wh, forecast, routes, lo, hi, balances=balances)
+        out = make_deploy_orders(wh, forecast, routes, lo, hi)
     return out if out is not None else wh.read(ORDERS_TABLE)

@@ -8,6 +8,7 @@ tables write them under the session's storage root (see
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,10 @@ from fleetshift.operators import routes as R
 from fleetshift.operators import forecast as FC
 from fleetshift.operators import scoring as S
 from fleetshift.operators import trips as T
-from fleetshift.operators.reports import deployment_schedule, deployment_summary
+from fleetshift.operators.reports import deployment_schedule, deployment_summary, order_changes
 from fleetshift.plans import deploy as D
 from fleetshift.sources.files import export_csv, parquet_file_summary as file_summary
-from fleetshift.sources.storage import Warehouse, describe_schema, new_version, publish_view, shared_dir
+from fleetshift.sources.storage import Warehouse, describe_schema, latest_version, new_version, publish_view, shared_dir
 from fleetshift.sources.tables import ORDERS_SCHEMA, ROUTES_SCHEMA, read_table, read_trips, table_path
 from fleetshift.streaming import streams as ST
 
@@ -366,18 +367,19 @@ def history_deploy_orders(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- procedure and reports
 
 
-def _deploy(spark: SparkSession, root: str) -> tuple[Warehouse, D.Balances, DataFrame]:
-    wh = Warehouse(spark)
-    forecast = read_table(spark, root, "demand_forecast")
-    routes = read_table(spark, root, "route_uploads")
-    D.seed_orders(wh, read_table(spark, root, "deploy_orders"))
-    balances = D.refresh_balance_tables(wh, forecast, routes)
-    orders = D.make_deploy_orders(wh, forecast, routes, balances=balances)
-    return wh, balances, orders
+def _planned(spark: SparkSession, root: str) -> tuple[D.Balances, DataFrame]:
+    """Balances and orders as a planning run would leave them; reports store neither."""
+    return D.plan_orders(
+        read_table(spark, root, "demand_forecast"),
+        read_table(spark, root, "route_uploads"),
+        read_table(spark, root, "deploy_orders"),
+    )
 
 
 def make_deploy_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _deploy(spark, root)[2]
+    wh = Warehouse(spark)
+    D.seed_orders(wh, read_table(spark, root, "deploy_orders"))
+    return D.make_deploy_orders(wh, read_table(spark, root, "demand_forecast"), read_table(spark, root, "route_uploads"))
 
 
 def daily_deploy_orders_week(spark: SparkSession, root: str) -> DataFrame:
@@ -389,35 +391,61 @@ def daily_deploy_orders_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deployment_summary_report(spark: SparkSession, root: str, zone: int = SCHEDULE_ZONE) -> DataFrame:
-    _, b, orders = _deploy(spark, root)
+    b, orders = _planned(spark, root)
     return deployment_summary(b.demand, b.deficits, b.surpluses, orders, zone)
 
 
 def all_zones_deployment_summary(spark: SparkSession, root: str) -> DataFrame:
-    _, b, orders = _deploy(spark, root)
+    b, orders = _planned(spark, root)
     return deployment_summary(b.demand, b.deficits, b.surpluses, orders)
 
 
 def deployment_schedule_report(spark: SparkSession, root: str, zone: int = SCHEDULE_ZONE) -> DataFrame:
     """The dispatch schedule of one zone, also delivered as CSV with a header."""
-    _, b, orders = _deploy(spark, root)
+    b, orders = _planned(spark, root)
     schedule = deployment_schedule(orders, b.deficits, read_table(spark, root, "route_uploads"), zone)
     export_csv(schedule, f"{shared_dir(spark)}/fleetshift/exports/schedule_{zone}")
     return schedule
 
 
 def all_zones_schedule(spark: SparkSession, root: str) -> DataFrame:
-    _, b, orders = _deploy(spark, root)
+    b, orders = _planned(spark, root)
     return deployment_schedule(orders, b.deficits, read_table(spark, root, "route_uploads"))
 
 
 def schedule_with_donor_distance(spark: SparkSession, root: str, zone: int = SCHEDULE_ZONE) -> DataFrame:
-    _, b, orders = _deploy(spark, root)
+    b, orders = _planned(spark, root)
     return deployment_schedule(
         orders, b.deficits, read_table(spark, root, "route_uploads"), zone, donor_to_recipient=True
     )
 
 
+def stored_deployment_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Demand, deficit, surplus and ordered vehicles per zone and hour from the tables as they stand.
+
+    The dispatch schedule of the standing orders is delivered as CSV. Balances belong to one data root and
+    are refreshed only if that root has none stored yet.
+    """
+    routes, orders = read_table(spark, root, "route_uploads"), read_table(spark, root, "deploy_orders")
+    wh = Warehouse(spark, database=f"planning_{_root_key(root)}")
+    balances = D.stored_balances(wh) or D.refresh_balance_tables(wh, read_table(spark, root, "demand_forecast"), routes)
+    export_csv(
+        deployment_schedule(orders, balances.deficits, routes),
+        f"{shared_dir(spark)}/fleetshift/exports/standing_schedule_{_root_key(root)}",
+    )
+    return deployment_summary(balances.demand, balances.deficits, balances.surpluses, orders)
+
+
+def deploy_order_changes(
+    spark: SparkSession, root: str, lo: int = A.DEFAULT_LO, hi: int = A.DEFAULT_HI
+) -> DataFrame:
+    """What a new planning run for ``lo..hi`` would add to, change in or drop from the standing orders."""
+    fb = _balance(spark, root)
+    new = D.orders_from_allocation(A.allocate(fb.deficits, read_table(spark, root, "route_uploads"), fb.surpluses, lo, hi))
+    standing = read_table(spark, root, "deploy_orders").where(F.col("fcst_period").between(lo, hi))
+    return order_changes(standing, new)
+
+
 # ---------------------------------------------------------------- views and sketches
 
 
@@ -483,14 +511,29 @@ def forecast_seasonal_mean(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark).write(forecast, "seasonal_forecast")
 
 
-def _model_path(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/fleetshift/models/{name}/{new_version()}"
+def published_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Published forecast against the trips of the forecast week, per pickup zone."""
+    return FC.forecast_accuracy(read_table(spark, root, "demand_forecast"), _clean(spark, root))
+
+
+def _root_key(root: str) -> str:
+    """A short name for a data root, for what is stored per root."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _models(spark: SparkSession, root: str) -> str:
+    return f"{shared_dir(spark)}/fleetshift/models/demand_gbt/{_root_key(root)}"
+
+
+def _fit_and_save(spark: SparkSession, root: str) -> FC.DemandModel:
+    path = f"{_models(spark, root)}/{new_version()}"
+    FC.fit_demand_model(spark, _clean(spark, root)).save(path)
+    return FC.DemandModel.load(spark, path)
 
 
 def forecast_demand_gbt(spark: SparkSession, root: str) -> DataFrame:
     """Fit the demand model on the full history, save it, and store next week's forecast."""
-    model = FC.fit_demand_model(spark, _clean(spark, root))
-    model.save(_model_path(spark, "demand_gbt"))
+    model = _fit_and_save(spark, root)
     return Warehouse(spark).write(FC.forecast_with_model(spark, model), "model_forecast")
 
 
@@ -502,15 +545,14 @@ def validate_features(spark: SparkSession, root: str) -> DataFrame:
     return S.validate_features(read_table(spark, root, "score_requests"))
 
 
-def _fitted_model(spark: SparkSession, root: str) -> FC.DemandModel:
-    """Fit on the full training range, save, and load back once for scoring."""
-    path = _model_path(spark, "demand_gbt")
-    FC.fit_demand_model(spark, _clean(spark, root)).save(path)
-    return FC.DemandModel.load(spark, path)
+def _saved_model(spark: SparkSession, root: str) -> FC.DemandModel:
+    """The newest model saved for this data root; fitted only if there is none."""
+    saved = latest_version(spark, _models(spark, root), "routes/_SUCCESS")
+    return FC.DemandModel.load(spark, saved) if saved else _fit_and_save(spark, root)
 
 
 def score_demand_requests(spark: SparkSession, root: str) -> DataFrame:
-    return S.score_requests(read_table(spark, root, "score_requests"), _fitted_model(spark, root))
+    return S.score_requests(read_table(spark, root, "score_requests"), _saved_model(spark, root))
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -521,7 +563,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint = _stream_dirs(spark, "scores")
     return ST.score_request_stream(
-        spark, table_path(root, "score_requests"), _fitted_model(spark, root), sink, checkpoint
+        spark, table_path(root, "score_requests"), _saved_model(spark, root), sink, checkpoint
     )
 
 

@@ -43,15 +43,22 @@ def parquet_file_summary(spark: SparkSession, path: str) -> DataFrame:
     Rows are counted by the file each row came from (the hidden ``_metadata``
     column), so the check runs in parallel over the whole dataset.
     """
-    df = spark.read.parquet(path)
-    files = df.inputFiles()
-    # Folder values are not stored in the files, so count a data file's own columns.
-    data_columns = len(spark.read.parquet(files[0]).columns) if files else len(df.columns)
-    return (
-        df.select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_size").alias("bytes"))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes"))
-        .select("file_name", "rows", F.lit(data_columns).cast("int").alias("columns"), "bytes")
+    read = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+    # The listing also has files without rows. Only names and sizes are read here, not the contents.
+    listed = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(path)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
+    )
+    # Folder values are not stored in the files, so count the columns of the files alone.
+    columns = len(spark.read.option("recursiveFileLookup", "true").parquet(path).columns)
+    return listed.join(read, "path", "left").select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.lit(columns).cast("int").alias("columns"),
+        "bytes",
     )
 
 

@@ -69,11 +69,21 @@ class Warehouse:
     def register(self, name: str, path: str, partitioned: bool = False) -> None:
         """Point ``name`` at existing Parquet files, replacing an earlier registration."""
         q = quote(self.qualified(name))
+        if not partitioned and self.exists(name):
+            same = [f.name for f in self.spark.table(q).schema] == [f.name for f in self.spark.read.parquet(path).schema]
+            if same and not self._is_partitioned(name):
+                # One step: a job that stops here leaves the table on its old or its new files.
+                self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(self.qualified(name))
+                return
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
         self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}'")
         if partitioned:
             self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
 
+    def _is_partitioned(self, name: str) -> bool:
+        return any(c.isPartition for c in self.spark.catalog.listColumns(self.qualified(name)))
+
     def register_typed(self, name: str, path: str, schema: T.StructType) -> DataFrame:
         """Register existing Parquet files under a declared schema; the codec comes from the files."""
         q = quote(self.qualified(name))
@@ -104,12 +114,19 @@ class Warehouse:
 
     def refresh(self, df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
         """Replace ``name`` whole, converting each column to its declared type."""
-        typed = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        return self.write(typed, name)
+        return self.write(typed(df, schema), name)
 
     def ensure(self, name: str, schema: T.StructType) -> DataFrame:
-        """Create an empty typed table if ``name`` is absent; return its current rows."""
+        """Return the current rows of ``name``; create it empty only if it was never written.
+
+        A table that the catalog has lost, as after a stop between two statements,
+        is registered again with its newest complete version.
+        """
         if not self.exists(name):
+            newest = latest_version(self.spark, f"{self.root}/tables/{name}")
+            if newest:
+                self.register(name, newest)
+                return self.read(name)
             return self.write(self.spark.createDataFrame([], schema), name)
         return self.read(name)
 
@@ -130,8 +147,20 @@ class Warehouse:
         current = self.ensure(name, schema)
         p = F.col(period_col)
         kept = current.where(p.isNull() | ~p.between(F.lit(lo), F.lit(hi)))
-        new = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        return self.write(kept.unionByName(new), name)
+        return self.write(kept.unionByName(typed(rows, schema)), name)
+
+
+def latest_version(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest ``v-*`` folder below ``folder`` that holds ``marker``, which is written last."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/v-*/{marker}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    versions = [str(f.getPath()).removesuffix(f"/{marker}") for f in found]
+    return max(versions, default=None)
+
+
+def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, each converted to its declared type."""
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -5,10 +5,6 @@ from pyspark.sql import functions as F
 from fleetshift.functions import keys as K
 
 
-def test_accent_tables_line_up():
-    assert len(K.ACCENTED) == len(K.UNACCENTED)
-
-
 def test_period_and_route_keys(spark):
     df = spark.createDataFrame([(dt.datetime(2018, 5, 28, 19, 45), 239, 237)], "ts timestamp_ntz, pu int, do int")
     r = df.select(
