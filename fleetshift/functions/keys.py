@@ -141,7 +141,7 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     def unit(name: str) -> Column:
         return F.extract(F.lit(name), d)
 
-    return (unit("DAY") * 86400 + unit("HOUR") * 3600 + unit("MINUTE") * 60 + F.floor(unit("SECOND"))).cast("long")
+    return (unit("DAY").cast("long") * 86400 + unit("HOUR") * 3600 + unit("MINUTE") * 60 + F.floor(unit("SECOND"))).cast("long")
 
 
 def zero_if_null(x: Column | str) -> Column:
@@ -182,8 +182,15 @@ def exact_sum(x: Column | str, scale: int = 12) -> Column:
 
 
 def exact_mean(x: Column | str, scale: int = 12) -> Column:
-    """Mean computed from an exact decimal sum, then rounded to double."""
-    return exact_sum(x, scale).cast("double") / F.count(col(x))
+    """Mean computed from an exact decimal sum, then rounded to double.
+
+    Values from 1e15 on, infinity included, are summed as doubles, since a decimal may not hold them.
+    """
+    x = col(x)
+    fits = F.abs(x) < 1e15
+    parts = (exact_sum(F.when(fits, x), scale).cast("double"), F.sum(F.when(~fits, x)))
+    total = sum(F.coalesce(p, F.lit(0.0)) for p in parts)
+    return F.when(F.count(x) > 0, total / F.count(x))
 
 
 def to_decimal3(x: Column | str) -> Column:

@@ -48,6 +48,18 @@ def hourly_flows(
             F.count(F.lit(1)).cast("int").alias("demand"),
         )
     )
+    return _with_hours(counted)
+
+
+def combine_flows(parts: DataFrame) -> DataFrame:
+    """Hourly flows of all trips from the hourly flows of parts of them."""
+    counted = parts.groupBy("pu_period", "do_period", "route_key").agg(
+        F.max("pu_zone").alias("pu_zone"), F.max("do_zone").alias("do_zone"), F.sum("demand").cast("int").alias("demand")
+    )
+    return _with_hours(counted)
+
+
+def _with_hours(counted: DataFrame) -> DataFrame:
     return counted.select(
         "pu_period",
         "do_period",

@@ -77,12 +77,14 @@ def trip_rejects(raw: DataFrame) -> DataFrame:
 def filter_pickup_window(
     trips: DataFrame, start: dt.datetime = HISTORY_START, end: dt.datetime = HISTORY_END
 ) -> DataFrame:
-    """Trips whose pickup lies in ``[start, end]``, both bounds inclusive."""
-    return trips.where(
-        F.col("pickup_ts").between(
-            K.wall_clock(start), K.wall_clock(end)
-        )
-    )
+    """Trips whose pickup lies in ``[start, end]``, both bounds inclusive.
+
+    Where trips are stored by ``pickup_month``, folders outside the window are not read.
+    """
+    within = F.col("pickup_ts").between(K.wall_clock(start), K.wall_clock(end))
+    if "pickup_month" in trips.columns:
+        within &= F.col("pickup_month").between(start.year * 100 + start.month, end.year * 100 + end.month)
+    return trips.where(within)
 
 
 def filter_pickup_dates(trips: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

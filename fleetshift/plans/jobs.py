@@ -24,6 +24,7 @@ from fleetshift.operators import scoring as S
 from fleetshift.operators import trips as T
 from fleetshift.operators.reports import deployment_schedule, deployment_summary, order_changes
 from fleetshift.plans import deploy as D
+from fleetshift.plans import history_loads as HL
 from fleetshift.sources.files import export_csv, parquet_file_summary as file_summary
 from fleetshift.sources.storage import Warehouse, describe_schema, latest_version, new_version, publish_view, shared_dir
 from fleetshift.sources.tables import ORDERS_SCHEMA, ROUTES_SCHEMA, read_table, read_trips, table_path
@@ -81,10 +82,9 @@ def ingest_raw_trips(spark: SparkSession, root: str) -> DataFrame:
     clean = _clean(spark, root).withColumn(
         "pickup_month", (F.year("pickup_ts") * 100 + F.month("pickup_ts")).cast("int")
     )
-    # Range-partition on (month, time) so each task writes one or two month
-    # folders and a busy month is split across tasks, instead of every task
-    # writing a small file into every month.
-    clean = clean.repartitionByRange("pickup_month", "pickup_ts")
+    # Bring each month's trips together, instead of every task writing a small
+    # file into every month; adaptive execution splits months that are too large.
+    clean = clean.hint("rebalance", "pickup_month")
     stored = _report_load("clean_trips", wh.write(clean, "clean_trips", codec="snappy", partition_by=["pickup_month"]))
     return stored.select(*T.TRIP_COLUMNS)
 
@@ -123,6 +123,11 @@ def build_zone_distances(spark: SparkSession, root: str) -> DataFrame:
     return _report_load("zone_distances", Warehouse(spark).write(R.zone_distances(_clean(spark, root)), "zone_distances"))
 
 
+def complete_zone_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Shortest driving distance between all zones that uploaded routes connect, stored for planning."""
+    return Warehouse(spark).write(R.complete_distances(read_table(spark, root, "route_uploads")), "complete_zone_distances")
+
+
 def route_distances_strict(spark: SparkSession, root: str) -> DataFrame:
     return R.route_distances_strict(_clean(spark, root))
 
@@ -201,6 +206,14 @@ def build_history_tables(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def monthly_history_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load the trip folders that the stored flow history lacks; report what each folder added or restated."""
+    folders, parts = HL.load_deliveries(read_trips(spark, root), f"{shared_dir(spark)}/fleetshift/history_loads/{_root_key(root)}")
+    if parts is not None:
+        Warehouse(spark).write(H.combine_flows(parts), "loaded_flows")
+    return HL.load_report(spark, folders, parts)
+
+
 def history_zone_balance(spark: SparkSession, root: str) -> DataFrame:
     return H.history_zone_balance(H.hourly_flows(_clean(spark, root)))
 
@@ -541,6 +554,11 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return FC.backtest(spark, _clean(spark, root))
 
 
+def monitor_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Daily error of the saved demand model in the month after training, to see when to fit it anew."""
+    return FC.monitor_model(spark, _saved_model(spark, root), _clean(spark, root))
+
+
 def validate_features(spark: SparkSession, root: str) -> DataFrame:
     return S.validate_features(read_table(spark, root, "score_requests"))
 
@@ -555,30 +573,34 @@ def score_demand_requests(spark: SparkSession, root: str) -> DataFrame:
     return S.score_requests(read_table(spark, root, "score_requests"), _saved_model(spark, root))
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = f"{shared_dir(spark)}/fleetshift/streams/{name}/{new_version()}"
+def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    """Output and progress of a stream over one data root: the next call goes on where this one ended."""
+    base = f"{shared_dir(spark)}/fleetshift/streams/{name}/{_root_key(root)}"
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "scores")
+    sink, checkpoint = _stream_dirs(spark, "scores", root)
     return ST.score_request_stream(
         spark, table_path(root, "score_requests"), _saved_model(spark, root), sink, checkpoint
     )
 
 
 def stream_trip_ingest(spark: SparkSession, root: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "clean_trips")
-    return ST.ingest_trip_stream(spark, table_path(root, "trips"), sink, checkpoint)
+    """Append the trips of new files to the table ``streamed_trips``."""
+    sink, checkpoint = _stream_dirs(spark, "clean_trips", root)
+    trips = ST.ingest_trip_stream(spark, table_path(root, "trips"), sink, checkpoint)
+    Warehouse(spark).register("streamed_trips", sink)
+    return trips
 
 
 def stream_hourly_zone_demand(spark: SparkSession, root: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "hourly_zone_demand")
+    sink, checkpoint = _stream_dirs(spark, "hourly_zone_demand", root)
     return ST.hourly_zone_demand_stream(spark, table_path(root, "trips"), sink, checkpoint)
 
 
 def stream_zone_balance(spark: SparkSession, root: str) -> DataFrame:
-    sink, checkpoint = _stream_dirs(spark, "zone_balance")
+    sink, checkpoint = _stream_dirs(spark, "zone_balance", root)
     return ST.zone_balance_stream(spark, table_path(root, "trips"), sink, checkpoint)
 
 
