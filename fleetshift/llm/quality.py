@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fleetshift.llm.words import WordMemo, text_function
+from fleetshift.operators.joins import join_small
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5  # words of a window that counts as repeated
@@ -138,7 +139,7 @@ def judge_tokens(measured: DataFrame, figures: str, group: Column, reach: float
     ratio, tokens = own["chars_per_token"], F.greatest(own["n_tokens"], F.lit(1))
     grouped = measured.select(F.struct("*").alias("row"), F.col(figures).alias("own"), F.coalesce(group.cast("string"), F.lit("")).alias("group"))
     quartiles = F.percentile_approx(ratio, [0.25, 0.75], 10_000).alias("quartiles")
-    bands = grouped.where(tokens > 1).groupBy("group").agg(quartiles)
+    bands = grouped.where(tokens > 1).groupBy("group").agg(quartiles).checkpoint()
     low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     room = reach * (high - low) * F.sqrt(1 + 100 / tokens)
     limited = F.lit(False)
@@ -146,4 +147,4 @@ def judge_tokens(measured: DataFrame, figures: str, group: Column, reach: float
         good = (own["byte_share"] <= bytes_) & (own["entropy"] >= entropy)
         limited = F.when(own["script"] == script, good).otherwise(limited)
     verdict = limited & F.coalesce(ratio.between(low - room, high + room), F.lit(True))
-    return grouped.join(bands, "group", "left").select("row.*", verdict.alias(name))
+    return join_small(grouped, bands, "group", "left").select("row.*", verdict.alias(name))
