@@ -82,7 +82,8 @@ class Scanner:
         self.seeds: dict[str, list[tuple[str, int]]] = {}
         for name, words in self.notices.items():
             # One more than may be missing; long words are rare. Repeated words do not count as many.
-            needed = int((1 - coverage) * len(words)) + 1
+            size = len(words)
+            needed = size - next((k for k in range(1, size + 1) if k / size >= coverage), size) + 1
             once = [w for w, n in Counter(words).items() if n == 1]
             for word in sorted(once, key=lambda w: (-len(w), w))[:needed] if len(once) >= needed else set(words):
                 self.seeds.setdefault(word, []).append((name, words.index(word)))

@@ -136,6 +136,16 @@ def test_license_notices(spark):
     assert [len(found[i]) for i in (2, 3, 4)] == [0, 0, 0] and found[5][0].license == "MIT"
 
 
+def test_every_notice_with_enough_words_is_found():
+    for size in range(1, 60):
+        words = [f"w{i}" for i in range(size)]
+        scanner = licenses.Scanner({"X": " ".join(words)}, 0.8)
+        lost = size - next(k for k in range(size + 1) if k / size >= 0.8)
+        longest = sorted(words, key=lambda w: (-len(w), w))[:lost]
+        assert len(scanner.scan(" ".join("other" if w in longest else w for w in words))) == 1
+    assert [n["license"] for n in licenses.Scanner(licenses.NOTICES, 0.8).scan("Licensed under the MIT License.")] == ["MIT"]
+
+
 def test_patience_alignment_recurses_into_gaps():
     text, notice = "a x b the cat the dog c".split(), "a b the bird the dog c".split()
     assert [(text[i], notice[j]) for i, j in licenses.align(text, notice)] == [(w, w) for w in "a b the the dog c".split()]
