@@ -136,6 +136,30 @@ def test_license_notices(spark):
     assert [len(found[i]) for i in (2, 3, 4)] == [0, 0, 0] and found[5][0].license == "MIT"
 
 
+def test_license_wordings():
+    scanner = licenses.Scanner(licenses.NOTICES, 0.8)
+    names = lambda text: [n["license"] for n in scanner.scan(text)]
+    gnu = "{} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    assert names("Intro. Licensed under the MIT License. More.") == ["MIT"]
+    assert names(gnu.format("Frobnicate", "General Public License", 3)) == ["GPL-3.0"]
+    assert names(gnu.format("Frobnicate", "General Public License", 2)) == ["GPL-2.0"]
+    assert names(gnu.format("Frobnicate", "Lesser General Public License", 3)) == ["LGPL-3.0"]
+    assert names(gnu.format("Frobnicate", "Affero General Public License", 3)) == ["AGPL-3.0"]
+    assert names("This text is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License") == ["CC-BY-SA-4.0"]
+    assert names("// SPDX-License-Identifier: MPL-2.0\nint x;") == ["MPL-2.0"]
+    assert names("Released under the Frobnicate License. Licensed under the Apache License, Version 7.5.") == []
+    assert names("İ. Distributed under the ISC license") == ["ISC"]
+
+
+def test_full_license_texts():
+    scanner = licenses.Scanner(licenses.NOTICES, 0.8)
+    texts = {n.removesuffix("/text"): t for n, t in licenses.NOTICES.items() if n.endswith("/text")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-3-Clause", "CC0-1.0", "Unlicense"} <= texts.keys()
+    for name, text in texts.items():
+        changed = " ".join(w for i, w in enumerate(text.split()) if i % 23 != 5)  # some words are lost
+        assert name in [n["license"] for n in scanner.scan("Some words before. " + changed + " And some after.")], name
+
+
 def test_every_notice_with_enough_words_is_found():
     for size in range(1, 60):
         words = [f"w{i}" for i in range(size)]
