@@ -69,15 +69,23 @@ def scan_list(queries: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, id
         yield alive[best], cosine[best]
 
 
+def in_blocks(rows: DataFrame, key: str, size: int) -> tuple[DataFrame, int]:
+    """Stored `rows` with `block`, by a hash of `key`, each of about `size` rows at most, and the number of blocks."""
+    stored = rows.checkpoint()
+    blocks = max(1, math.ceil(stored.count() / size))
+    return stored.withColumn("block", F.pmod(F.xxhash64(key, F.lit("block")), F.lit(blocks))), blocks
+
+
 def nearest_neighbours(
-    rows: DataFrame, asked: Column, key: str = "vec_id", vector: str = "embedding", k: int = 5, probed: float = 0.6, sample: int = 20_000, part_rows: int = 4_096
+    rows: DataFrame, asked: Column, key: str = "vec_id", vector: str = "embedding", k: int = 5, probed: float = 0.6, sample: int = 20_000, part_rows: int = 4_096, block_rows: int = 8_192
 ) -> DataFrame:
     """The `k` nearest other rows found for every row where `asked` holds: query_id, rank (from 1), `key`, score.
 
     Centres are fitted on about `sample` vectors, a bounded sample that comes to the driver; every vector is
     listed. There are as many lists as the root of the number of different vectors, 2,048 at most, and long
-    lists are scanned in parts of about `part_rows`. Each query looks into the share `probed` of the lists:
-    the default suits vectors without clusters, clustered ones need far less. `key` tells rows apart.
+    lists are scanned in parts of about `part_rows`, for about `block_rows` queries at a time.
+    Each query looks into the share `probed` of the lists. The default
+    suits vectors without clusters, clustered ones need far less. `key` tells rows apart.
     """
     spark = rows.sparkSession
     values = F.col(vector).cast("array<double>")
@@ -115,8 +123,10 @@ def nearest_neighbours(
     first = some.where("copy = 1").select("v", F.col("id").alias("same"))
     named = queries.join(first, "v").select("id", "same")
     searched = queries.groupBy("v").agg(F.lit(1)).join(first, "v").select("v", F.col("same").alias("id"))
-    probing = searched.select("id", "v", F.explode(lists(math.ceil(probed * len(centres)))).alias("list")).join(parts, "list")
-    probing = probing.select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "id", "v")
+    searched, blocks = in_blocks(searched, "id", block_rows)
+    probing = searched.select("block", "id", "v", F.explode(lists(math.ceil(probed * len(centres)))).alias("list")).join(parts, "list")
+    probing = probing.select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "block", "id", "v")
+    candidates = candidates.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     def scan(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or vectors.empty:
@@ -126,7 +136,8 @@ def nearest_neighbours(
         same, near, score = zip(*((np.full(len(at), q), ids[at], cosine) for q, (at, cosine) in zip(queries["id"], hits)))
         return pd.DataFrame({"same": np.concatenate(same), "id": np.concatenate(near), "score": np.concatenate(score)})
 
-    cells = probing.groupBy("list", "part").cogroup(candidates.groupBy("list", "part"))
+    cell = ["list", "part", "block"]
+    cells = probing.groupBy(*cell).cogroup(candidates.groupBy(*cell))
     hits = cells.applyInPandas(scan, "same long, id long, score double")
     order = lambda by: Window.partitionBy(by).orderBy(F.desc("score"), "id")
     best = hits.withColumn("place", F.row_number().over(order("same"))).where(F.col("place") <= k + 1).drop("place")

@@ -92,3 +92,12 @@ def test_neighbours_reach_recall_with_copies_and_odd_vectors(spark):
         hits += len(set(best) & set(near))
     assert hits / (5 * len(found)) >= 0.9 and found[250] == [199, 200, 201, 202, 203]
     assert vectors.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_queries_are_searched_in_blocks_of_bounded_size(spark):
+    blocked, blocks = vectors.in_blocks(spark.range(2_000), "id", 100)
+    assert blocks == 20 and max(r["count"] for r in blocked.groupBy("block").count().collect()) < 200
+    rng = np.random.default_rng(3)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 16)))], "vec_id long, embedding array<double>")
+    whole = vectors.nearest_neighbours(table, F.col("vec_id") % 3 == 0).collect()
+    assert sorted(whole) == sorted(vectors.nearest_neighbours(table, F.col("vec_id") % 3 == 0, block_rows=20).collect())
