@@ -84,7 +84,8 @@ def nearest_neighbours(
     Centres are fitted on about `sample` vectors, a bounded sample that comes to the driver; every vector is
     listed. There are as many lists as the root of the number of different vectors, 2,048 at most, and long
     lists are scanned in parts of about `part_rows`, for about `block_rows` queries at a time.
-    Each query looks into the share `probed` of the lists. The default
+    Each query looks into the share `probed` of the lists, and into more
+    where those hold too few vectors for an answer. The default
     suits vectors without clusters, clustered ones need far less. `key` tells rows apart.
     """
     spark = rows.sparkSession
@@ -104,27 +105,35 @@ def nearest_neighbours(
     rotation = np.linalg.qr(np.random.default_rng(1).normal(size=(width, width)))[0]
     sent = spark.sparkContext.broadcast((centres, rotation))
 
-    def lists(most: int):
+    def lists(most: int, sizes: np.ndarray | None = None):
+        """The nearest `most` lists; given the `sizes` of all, further ones until they hold a whole answer."""
+
         @F.pandas_udf("array<int>")
         def near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for batch in batches:
                 out = []
                 for i in range(0, len(batch), 4_096):
                     close = unit(np.stack(batch[i : i + 4_096])) @ sent.value[0].T
-                    out += list(np.argsort(-close, axis=1, kind="stable")[:, :most].astype(np.int32))
+                    order = np.argsort(-close, axis=1, kind="stable").astype(np.int32)
+                    short = 0 if sizes is None else (sizes[order].cumsum(1) < k + 1).sum(1) + 1
+                    out += [row[:n] for row, n in zip(order, np.maximum(most, short) + np.zeros(len(order), int))]
                 yield pd.Series(out, dtype=object)
 
         return near.asNondeterministic()(F.col("v"))
 
     listed = some.withColumn("list", lists(1)[0]).checkpoint()
-    parts = listed.groupBy("list").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+    parts = listed.groupBy("list").agg(F.ceil(F.count("*") / part_rows).alias("parts"), F.count("*").alias("size")).checkpoint()
+    sizes = np.zeros(len(centres), np.int64)
+    for r in parts.collect():
+        sizes[r["list"]] = r["size"]
+    parts = parts.drop("size")
     candidates = listed.join(parts, "list").select("list", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.col("id").alias("near"), F.col("v").alias("w"))
     queries = good.where("asked").where(F.size("v") == width)
     first = some.where("copy = 1").select("v", F.col("id").alias("same"))
     named = queries.join(first, "v").select("id", "same")
     searched = queries.groupBy("v").agg(F.lit(1)).join(first, "v").select("v", F.col("same").alias("id"))
     searched, blocks = in_blocks(searched, "id", block_rows)
-    probing = searched.select("block", "id", "v", F.explode(lists(math.ceil(probed * len(centres)))).alias("list")).join(parts, "list")
+    probing = searched.select("block", "id", "v", F.explode(lists(math.ceil(probed * len(centres)), sizes)).alias("list")).join(parts, "list")
     probing = probing.select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "block", "id", "v")
     candidates = candidates.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 

@@ -101,3 +101,10 @@ def test_queries_are_searched_in_blocks_of_bounded_size(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 16)))], "vec_id long, embedding array<double>")
     whole = vectors.nearest_neighbours(table, F.col("vec_id") % 3 == 0).collect()
     assert sorted(whole) == sorted(vectors.nearest_neighbours(table, F.col("vec_id") % 3 == 0, block_rows=20).collect())
+
+
+def test_small_lists_still_give_whole_answers(spark):
+    near = [[1.0, 0.01 * i, 0.0] for i in range(8)]
+    table = spark.createDataFrame(list(enumerate([*near, [0.0, 0.0, 1.0], [0.0, -1.0, 0.1]])), "vec_id long, embedding array<double>")
+    found = Counter(r.query_id for r in vectors.nearest_neighbours(table, F.lit(True)).collect())
+    assert found == {i: 5 for i in range(10)}
