@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetshift.llm import bpe, language, mixing, simhash
 from fleetshift.llm.queries import judged_documents, tokenizer
+from fleetshift.llm.words import number_rows
 from fleetshift.sources.storage import new_version, shared_dir
 from fleetshift.sources.tables import table_path
 
@@ -25,20 +26,24 @@ def keep_recognised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rejected = judged_documents(spark, docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    judged = judged_documents(spark, docs.select(F.struct("*").alias("row"), "text", "lang"), key="row")
+    return judged.where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    copies = simhash.near_duplicates(docs).where("component != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates; ids may be null or repeat."""
+    rows, number = number_rows(docs)
+    found = simhash.near_duplicates(rows, number).select(number, "component").join(rows.select(number, "doc_id"), number)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", number))[number]
+    return rows.join(found.groupBy("component").agg(first.alias(number)), number, "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in the order of the mix, repeated as often as it takes them."""
-    sized = mixing.measure(docs)
-    return mixing.mixed_texts(docs, mixing.mix_sources(sized, mixing.plan_sources(sized)))
+    rows, number = number_rows(docs)
+    sized = mixing.measure(rows, row=number)
+    taken = mixing.mix_sources(sized, mixing.plan_sources(sized))
+    return mixing.mixed_texts(rows, taken, number, by="row").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

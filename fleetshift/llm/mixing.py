@@ -34,10 +34,14 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], total: float, most
     return shares
 
 
-def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Key, `source` and `size` in words of each document (null: 0), stored for the passes that mixing needs."""
+def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", row: str | None = None) -> DataFrame:
+    """Key, `source` and `size` in words of each document (null: 0), stored for the passes that mixing needs.
+
+    Keys may be null or repeat; `row` tells the rows apart. It is the column of that name or else a new number.
+    """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    return docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size")).checkpoint()
+    own = F.col(row) if row else F.monotonically_increasing_id()
+    return docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"), own.alias("row")).checkpoint()
 
 
 def plan_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -55,7 +59,7 @@ def plan_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), budget:
 
 
 def mix_sources(sized: DataFrame, plan: DataFrame, block_words: int = 2_048, bucket_rows: int = 50_000, seed: int = 0) -> DataFrame:
-    """What the mix takes: `key`, `pass` (from 0), `words` taken in it and `slot`, its place in the mix.
+    """What the mix takes: `key`, `row`, `pass` (from 0), `words` taken in it and `slot`, its place in the mix.
 
     `sized` comes from `measure`, `plan` from `plan_sources`. Documents are taken whole, but for the last
     one of each source, which ends where the target does. Documents without words are not taken. No table,
@@ -75,31 +79,35 @@ def mix_sources(sized: DataFrame, plan: DataFrame, block_words: int = 2_048, buc
     ranked = running_total(slots.withColumn("number", number), ["number"], "stretch", ["slot"], "one", "rank")
     dealt = slots.select(number.alias("number")).groupBy("number").agg(F.count("*").alias("slots"))
 
-    order = F.xxhash64(F.lit(seed), F.col("key"))
+    # Rows without a key are told apart by number, so that they spread over the buckets as well.
+    known = F.when(F.col("key").isNull(), F.col("row"))
+    order = F.xxhash64(F.lit(seed), F.col("key"), known)
     buckets = max(1, math.ceil(sized.count() / bucket_rows))
-    worded = sized.where("size > 0").join(plan, sized["source"].eqNullSafe(plan["source"])).select("key", "size", "number", "source_size", F.round("target").cast("long").alias("target"))
-    shuffled = worded.withColumns({"order": order, "bucket": F.pmod(F.xxhash64("key", F.lit("bucket")), F.lit(buckets))})
-    placed = running_total(shuffled, ["number"], "bucket", ["order", "key"], "size", "start").where("start < target")
+    worded = sized.where("size > 0").join(plan, sized["source"].eqNullSafe(plan["source"])).select("key", "row", "size", "number", "source_size", F.round("target").cast("long").alias("target"))
+    shuffled = worded.withColumns({"order": order, "bucket": F.pmod(F.xxhash64("key", known, F.lit("bucket")), F.lit(buckets))})
+    placed = running_total(shuffled, ["number"], "bucket", ["order", "key", "row"], "size", "start").where("start < target")
     passes = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("target") - 1 - F.col("start")) / F.col("source_size"))))
     taken = (
         placed.join(dealt, "number")
-        .select("key", "number", "size", "target", "slots", "start", "source_size", passes.alias("pass"))
+        .select("key", "row", "number", "size", "target", "slots", "start", "source_size", passes.alias("pass"))
         .withColumn("from", F.col("start") + F.col("pass") * F.col("source_size"))
         .withColumn("words", F.least("size", F.col("target") - F.col("from")))
         .withColumn("rank", F.least(F.floor(F.col("from") / F.col("target") * F.col("slots")), F.col("slots") - 1))
     )
-    return taken.join(ranked.select("number", "rank", "slot"), ["number", "rank"]).select("key", "pass", "words", "slot")
+    return taken.join(ranked.select("number", "rank", "slot"), ["number", "rank"]).select("key", "row", "pass", "words", "slot")
 
 
-def mixed_texts(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def mixed_texts(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text: str = "text", by: str = "key") -> DataFrame:
     """The documents of the mix with all their columns, in slot order, repeated as the mix repeats them.
 
+    `key` tells the documents apart: it holds what `mix` has as `by`, its `key` or its `row`.
+
     A document that is taken in part keeps its first words, joined by single spaces.
     """
     whole = F.col("row")[text]
     words = F.regexp_extract_all(whole, F.lit(WORD_PATTERN), F.lit(0))
     part = F.regexp_count(whole, F.lit(WORD_PATTERN)) > F.col("words")
     cut = F.when(part, F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")).otherwise(whole)
-    joined = docs.select(F.struct("*").alias("row"), F.col(key).alias("key")).join(mix, "key")
+    joined = docs.select(F.struct("*").alias("row"), F.col(key).alias("key")).join(mix.select(F.col(by).alias("key"), "words", "slot"), "key")
     ordered = joined.repartitionByRange("slot", "key").sortWithinPartitions("slot", "key")
     return ordered.select(*(cut.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

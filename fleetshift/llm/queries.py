@@ -60,13 +60,13 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", digits.alias("fingerprint"), F.col("component").alias("component_id"))
 
 
-def judged_documents(spark: SparkSession, docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """`doc_id`, the figures `f` of its text, `base_failed` and `kept`, the verdict of all quality rules."""
+def judged_documents(spark: SparkSession, docs: DataFrame, tokenizers: str | None = None, key: str = "doc_id") -> DataFrame:
+    """A row for each document: `key`, the figures `f` of its text, `base_failed` and `kept`, the verdict of all quality rules."""
     figures = quality.measure_text(spark, F.col("text"), tokenizer("piece_bpe_32k.model", tokenizers))
-    measured = docs.select("doc_id", "lang", figures.alias("f")).checkpoint()
+    measured = docs.select(key, "lang", figures.alias("f")).checkpoint()
     judged = quality.judge_tokens(measured, "f", F.coalesce("lang", "f.script"))
     failed = quality.too_little_text(F.col("f"))
-    return judged.select("doc_id", "f", failed.alias("base_failed"), (~failed & F.col("natural")).alias("kept"))
+    return judged.select(key, "f", failed.alias("base_failed"), (~failed & F.col("natural")).alias("kept"))
 
 
 def document_quality(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
@@ -106,9 +106,9 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, beside the source's size and target."""
     sized = mixing.measure(read(spark, root, "documents"))
     plan = mixing.plan_sources(sized)
-    taken = mixing.mix_sources(sized, plan).groupBy("key").agg(F.sum("words").alias("taken"))
-    whole = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).select("key", "size", "source_size", "target")
-    return whole.join(taken, "key", "left").select(
+    taken = mixing.mix_sources(sized, plan).groupBy("row").agg(F.sum("words").alias("taken"))
+    whole = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).select("key", "row", "size", "source_size", "target")
+    return whole.join(taken, "row", "left").select(
         F.col("key").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
 

@@ -120,6 +120,14 @@ def sample_by_label(rows: DataFrame, label: str, key: str, each: int) -> DataFra
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_003)) < share * 1_000_003)
 
 
+def number_rows(rows: DataFrame) -> tuple[DataFrame, str]:
+    """The rows, stored with a number that no other row has, and the name of its column."""
+    name = "row_number"
+    while name.lower() in map(str.lower, rows.columns):
+        name += "_"
+    return rows.withColumn(name, F.monotonically_increasing_id()).checkpoint(), name
+
+
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to the held-out fold: the CRC-32 of the key's text decides, so reruns agree."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
