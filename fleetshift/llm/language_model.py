@@ -2,7 +2,9 @@
 
 The model predicts a token from the two before it: their vectors, each scaled for its place, add up to a
 prediction that is compared with every output vector. Training is noise-contrastive estimation in numpy over
-all training texts: each task trains on its own texts and Spark averages the weights. As the score is a sum of
+all training texts. A hash deals the texts into parts of a fixed number of tokens, whatever the files and the
+cluster look like. In each round every part goes on from the same weights, and Spark averages them for the next
+round. As the score is a sum of
 one part for each context word, the normaliser of every pair of context words comes from one matrix product.
 
 The model knows the most frequent words. All others share one class, within which a word's probability follows
@@ -25,6 +27,8 @@ from fleetshift.llm.words import WordMemo, count_words, text_function, text_slic
 
 END, RARE = 0, 1  # token numbers; END also stands before a text
 BATCH, NOISE = 4_096, 32  # tokens trained together, and the noise words they are told from
+SLICE = 64 * BATCH  # tokens that are shuffled together
+MOST_TASKS = 10_000  # further parts share tasks
 
 
 @dataclass
@@ -85,47 +89,95 @@ def _rows(n: np.ndarray) -> np.ndarray:
     return np.column_stack([whole[:-2], whole[1:-1], whole[2:]])
 
 
-def fit_log_bilinear(texts: DataFrame, text: str, known: list[str], shares: np.ndarray, width: int, rate: float) -> LogBilinear:
-    """Train on every row of `texts`; `known` are the words numbered from 2, `shares` the tokens' shares."""
-    start = LogBilinear.start(shares, width)
-    sent = texts.sparkSession.sparkContext.broadcast((start.weights, {w.encode(): i for i, w in enumerate(known, start=2)}))
+def number_texts(texts: DataFrame, text: str, known: list[str], parts: int) -> DataFrame:
+    """Stored `part` and word `numbers` of every text, each part in one task and in an order of its own.
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, index = sent.value
-        model = LogBilinear(weights.copy(), len(shares), width)
-        memory = LogBilinear(np.zeros_like(weights), len(shares), width)
-        memo = WordMemo(lambda words: (np.array([index.get(w, RARE) for w in words], np.int64),))
-        rng, seen = np.random.default_rng(0), 0
+    All columns of `texts` are hashed for the part and the order, so equal texts of different rows spread.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast({w.encode(): i for i, w in enumerate(known, start=2)})
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = sent.value
+        memo = WordMemo(lambda words: (np.array([index.get(w, RARE) for w in words], np.int32),))
         for batch in batches:
-            for part in text_slices(batch.column(0).to_pylist()):
-                if not part:
+            at = 0
+            for some in text_slices(batch.column(2).to_pylist()):
+                if not some:
                     continue
-                words = [t.encode().lower().split() for t in part]
+                words = [t.encode().lower().split() for t in some]
                 rows = memo.rows([w for ws in words for w in ws])
                 numbers = memo.columns[0][rows] if len(rows) else rows
-                tokens = np.concatenate([_rows(n) for n in np.split(numbers, np.cumsum([len(ws) for ws in words])[:-1])])
+                ends = np.cumsum([0, *map(len, words)])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers, pa.int32()))
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, len(some)) for c in batch.columns[:2]), lists], ["part", "place", "numbers"])
+                at += len(some)
+
+    place = F.xxhash64(*texts.columns)
+    dealt = texts.select(F.pmod(place, F.lit(parts)).cast("int").alias("part"), F.xxhash64(place).alias("place"), F.col(text).alias("text"))
+    tasks = min(parts, MOST_TASKS)
+    numbered = dealt.mapInArrow(number, "part int, place long, numbers array<int>").repartitionById(tasks, F.col("part") % tasks)
+    return numbered.sortWithinPartitions("part", "place").select("part", "numbers").checkpoint()
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part with its tokens, about SLICE at a time; where they are cut does not depend on the batches."""
+    held, size, part = [], 0, -1
+    for batch in batches:
+        for own, numbers in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if held and (own != part or size >= SLICE):
+                yield part, np.concatenate(held)
+                held, size = [], 0
+            part = own
+            held.append(_rows(numbers.values.to_numpy(zero_copy_only=False)))
+            size += len(held[-1])
+    if held:
+        yield part, np.concatenate(held)
+
+
+def fit_log_bilinear(
+    texts: DataFrame, text: str, known: list[str], shares: np.ndarray, width: int, rate: float, parts: int = 1, rounds: int = 3
+) -> LogBilinear:
+    """Train on every row of `texts` in each round; `known` are the words numbered from 2, `shares` the tokens' shares."""
+    model = LogBilinear.start(shares, width)
+    numbered = number_texts(texts, text, known, parts)
+    size = len(model.weights)
+    state = np.stack([model.weights, np.zeros(size)])  # the weights and the sums of their squared steps
+    for turn in range(rounds):
+        sent = texts.sparkSession.sparkContext.broadcast(state)
+
+        def train(batches: Iterator[pa.RecordBatch], sent=sent, turn=turn) -> Iterator[pa.RecordBatch]:
+            total, seen, part, trained = np.zeros((2, size)), 0, -1, 0
+            for own, tokens in _slices(batches):
+                if own != part:
+                    if trained:
+                        total += trained * np.stack([model.weights, memory.weights])
+                    model, memory = (LogBilinear(x.copy(), len(shares), width) for x in sent.value)
+                    rng, part, trained = np.random.default_rng([turn, own]), own, 0
                 model.train(tokens[rng.permutation(len(tokens))], shares, memory, rng, rate)
-                seen += len(tokens)
-        if seen:
-            place = np.arange(len(model.weights), dtype=np.int32)
-            yield pa.RecordBatch.from_pydict({"place": place, "total": model.weights * seen, "seen": np.full(len(place), float(seen))})
+                trained, seen = trained + len(tokens), seen + len(tokens)
+            if seen:
+                total += trained * np.stack([model.weights, memory.weights])
+                place = np.arange(2 * size, dtype=np.int32)
+                yield pa.RecordBatch.from_pydict({"place": place, "total": total.ravel(), "seen": np.full(2 * size, float(seen))})
 
-    trained = texts.select(text).mapInArrow(train, "place int, total double, seen double")
-    means = trained.groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean")).toPandas()
-    if len(means):
-        start.weights[means["place"]] = means["mean"]
-    return start
+        trained = numbered.mapInArrow(train, "place int, total double, seen double")
+        means = trained.groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean")).toPandas()
+        if means.empty:
+            break
+        state = means.sort_values("place")["mean"].to_numpy().reshape(2, size)
+    return LogBilinear(state[0].copy(), len(shares), width)
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", words: int = 1_000, frequent: int = 100_000, width: int = 16, rate: float = 0.1
+    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", words: int = 1_000, frequent: int = 100_000, width: int = 16, rate: float = 0.1, part_tokens: int = 1_000_000
 ) -> DataFrame:
     """Score every text of `docs` by a model of the texts of `training`; a null text has its end only.
 
     Returns `key` (told apart by it), `n_tokens` and `n_known` (tokens that occur in training), `train_tokens`,
     `base_score` (log10 probability by counts plus one) and `score` (log10 probability by the model). Words are
     runs without ASCII white space, A-Z in lower case, and each text ends with a token of its own. `words` is
-    the size of the model's own vocabulary, `frequent` that of the counts that travel to the tasks.
+    the size of the model's own vocabulary, `frequent` that of the counts that travel to the tasks, and
+    `part_tokens` that of the parts that are trained on side by side.
     """
     spark = docs.sparkSession
     counts = count_words(training, text, lower=True).checkpoint()
@@ -136,7 +188,9 @@ def score_texts(
     rare, kinds = total - sum(n for _, n in known), distinct - len(known)
     tokens, types = total + ends, distinct + (ends > 0)
     shares = np.array([ends, rare, *(n for _, n in known)], float) + 1
-    model = fit_log_bilinear(training, text, [w for w, _ in known], shares / shares.sum(), width, rate)
+    own = training.select(*dict.fromkeys(c for c in (key, text) if c in training.columns))
+    parts = max(1, -(-tokens // part_tokens))
+    model = fit_log_bilinear(own, text, [w for w, _ in known], shares / shares.sum(), width, rate, parts)
     index = {w.encode(): (i if i < words else RARE, n) for i, (w, n) in enumerate(head, start=2)}
     sent = spark.sparkContext.broadcast((model.tables(), index))
     end_count = np.log10(ends + 1)

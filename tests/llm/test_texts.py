@@ -125,6 +125,14 @@ def test_language_model_counts_and_probabilities(spark, docs, empty):
     assert language_model.score_texts(empty, empty).count() == 0
 
 
+def test_language_model_does_not_depend_on_the_layout(spark, docs):
+    def scores(rows, **more):
+        return {r.doc_id: r.score for r in language_model.score_texts(docs, rows, words=30, width=4, **more).collect()}
+
+    few, many = scores(docs.coalesce(1), part_tokens=9_000), scores(docs.repartition(13), part_tokens=9_000)
+    assert few == pytest.approx(many, rel=1e-5)
+
+
 def test_license_notices(spark):
     notice = licenses.NOTICES["Apache-2.0"]
     edited = notice.replace("Licensed", "Provided")
