@@ -39,11 +39,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in the order of the mix, repeated as often as it takes them."""
+    """Whole documents in the order of the mix, repeated as often as it takes them."""
     rows, number = number_rows(docs)
     sized = mixing.measure(rows, row=number)
     taken = mixing.mix_sources(sized, mixing.plan_sources(sized))
-    return mixing.mixed_texts(rows, taken, number, by="row").select(*docs.columns)
+    return mixing.mixed_texts(rows, taken, number, by="row", whole=True).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

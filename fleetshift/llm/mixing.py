@@ -97,17 +97,18 @@ def mix_sources(sized: DataFrame, plan: DataFrame, block_words: int = 2_048, buc
     return taken.join(ranked.select("number", "rank", "slot"), ["number", "rank"]).select("key", "row", "pass", "words", "slot")
 
 
-def mixed_texts(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text: str = "text", by: str = "key") -> DataFrame:
+def mixed_texts(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text: str = "text", by: str = "key", whole: bool = False) -> DataFrame:
     """The documents of the mix with all their columns, in slot order, repeated as the mix repeats them.
 
     `key` tells the documents apart: it holds what `mix` has as `by`, its `key` or its `row`.
 
-    A document that is taken in part keeps its first words, joined by single spaces.
+    A document that is taken in part keeps its first words, joined by single spaces, or all of its text if
+    `whole`; sources then exceed their targets by less than a document.
     """
-    whole = F.col("row")[text]
-    words = F.regexp_extract_all(whole, F.lit(WORD_PATTERN), F.lit(0))
-    part = F.regexp_count(whole, F.lit(WORD_PATTERN)) > F.col("words")
-    cut = F.when(part, F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")).otherwise(whole)
+    full = F.col("row")[text]
+    words = F.regexp_extract_all(full, F.lit(WORD_PATTERN), F.lit(0))
+    part = F.regexp_count(full, F.lit(WORD_PATTERN)) > F.col("words")
+    cut = full if whole else F.when(part, F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")).otherwise(full)
     joined = docs.select(F.struct("*").alias("row"), F.col(key).alias("key")).join(mix.select(F.col(by).alias("key"), "words", "slot"), "key")
     ordered = joined.repartitionByRange("slot", "key").sortWithinPartitions("slot", "key")
     return ordered.select(*(cut.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

@@ -40,3 +40,9 @@ def test_rows_with_repeated_and_missing_ids(spark, docs):
     sized = mixing.measure(table)
     taken = mixing.mix_sources(sized, mixing.plan_sources(sized)).groupBy("row").agg(F.sum("words").alias("taken"))
     assert sized.join(taken, "row").where("taken > 2 * size").count() == 0
+
+
+def test_mix_takes_whole_documents(spark, docs):
+    table = docs.where("doc_id < 60").withColumn("text", F.replace("text", F.lit(" "), F.lit("\n"))).checkpoint()
+    mixed = dict(corpus_pipeline.STAGES)["mix"](spark, table, "")
+    assert {r.text for r in mixed.select("text").collect()} <= {r.text for r in table.select("text").collect()}
