@@ -6,12 +6,27 @@ Tokenizer files come from `tokenizers`, a folder that defaults to the environmen
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetshift.llm import bpe, language, language_model, licenses, mixing, quality, sharding, simhash, toxicity, vectors
+from fleetshift.llm import (
+    alignment,
+    bpe,
+    clustering,
+    language,
+    language_model,
+    licenses,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+    url_rules,
+    vectors,
+)
 from fleetshift.llm.words import in_fold
 from fleetshift.sources.tables import table_path
 
@@ -121,3 +136,28 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors found for every fiftieth vector, by cosine."""
     found = vectors.nearest_neighbours(read(spark, root, "embeddings"), _every_fiftieth("vec_id"))
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every vector of 64 finite components, with the spread of its cluster and of all clusters."""
+    found = clustering.cluster_vectors(read(spark, root, "embeddings"))
+    rows = found.rows.checkpoint()
+    spread = {r.cluster: r.total for r in rows.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in found.centroids]
+    clusters = [(i, spread.get(i, 0), sum(spread.values()), digest) for i, digest in enumerate(digests)]
+    told = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.join(F.broadcast(told), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the URL of every page is allowed or blocked, with its host, path and the written rule that decides."""
+    return url_rules.judge_urls(read(spark, root, "pages"))
+
+
+def document_alignments(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers align in every document, with a digest of the groups."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    models = (tokenizer(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align_texts(docs, *models).select("doc_id", "alignment.*")
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
