@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -51,6 +50,8 @@ class Aligner:
         self.a_bytes = {i: bytes(byte.get(c, 0) for c in t) for t, i in vocabulary.items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
+        self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(self.a.get_vocab_size())])
+        self.b_sizes = np.array([*map(len, self.b_bytes)])
         self.whole = any(ACROSS.search(p) for p in pieces)
 
     def chunks(self, text: str) -> list[str]:
@@ -61,43 +62,70 @@ class Aligner:
 
     def align(self, chunks: list[str]) -> tuple[np.ndarray, ...]:
         """For each chunk: numbers of A tokens, B tokens, groups and links, whether its bytes agree, the groups as
-        text, the different links as `a << 32 | b`, and how often each occurs."""
-        a_ids = [e.ids for e in self.a.encode_batch_fast(chunks, add_special_tokens=False)]
-        # B puts a space before every text but the empty one. Before a line feed that space is a token of its own,
-        # which chunks that start with a line feed go without, and which a chunk of one space consists of.
-        kept = [slice(0, 1) if c == " " else slice(c[0] != " ", None) for c in chunks]
-        b_ids = self.b.encode(["\n" if c == " " else c.removeprefix(" ") for c in chunks], num_threads=1)
-        numbers, held = np.zeros((len(chunks), 5), np.int64), np.empty((3, len(chunks)), object)
-        for i, (chunk, a, b, part) in enumerate(zip(chunks, a_ids, b_ids, kept)):
-            b = b[part]
-            own, other = [self.a_bytes[t] for t in a], [self.b_bytes[t] for t in b]
-            same = b"".join(own) == b"".join(other) == chunk.encode()
-            groups, links = [], Counter()
-            if same:
-                for left, right in cut_into_groups(a, b, [*map(len, own)], [*map(len, other)]):
-                    groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                    if len(left) == len(right) == 1:
-                        links[left[0] << 32 | right[0]] += 1
-                    else:
-                        most = Counter(right).items()
-                        links.update({x << 32 | y: n * m for x, n in Counter(left).items() for y, m in most})
-            numbers[i] = len(a), len(b), len(groups), links.total(), same
-            held[:, i] = ";".join(groups), np.array([*links], np.int64), np.array([*links.values()], np.int64)
-        return (*numbers.T, *held)
-
-
-def cut_into_groups(a: list[int], b: list[int], a_lengths: list[int], b_lengths: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """The tokens of both sides up to each place where a token of both ends. The lengths have equal sums."""
-    i = j = left = right = 0
-    start = (0, 0)
-    while i < len(a) or j < len(b):
-        if left <= right and i < len(a):
-            left, i = left + a_lengths[i], i + 1
-        else:
-            right, j = right + b_lengths[j], j + 1
-        if left == right:
-            yield a[start[0] : i], b[start[1] : j]
-            start = i, j
+        text, the different links as `a << 32 | b`, and how often each occurs. A link may be listed again."""
+        numbers, held = np.zeros((5, len(chunks)), np.int64), np.empty((3, len(chunks)), object)
+        held[0].fill("")
+        held[1:].fill(np.zeros(0, np.int64))
+        parts = [np.array([i for i, c in enumerate(chunks) if "▁" not in c], np.int64)]  # B reads ▁ as a space
+        while parts:
+            at = parts.pop()
+            found = self._align([chunks[i] for i in at]) if len(at) else None
+            if found:
+                numbers[:4, at], numbers[4, at], held[:, at] = found[0], 1, found[1]
+            elif len(at) > 1:
+                parts += np.array_split(at, 2)
+        return (*numbers, *held)
+
+    def _align(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The figures and lists of `align`, or nothing where the bytes of some chunk do not come back."""
+        data = [c.encode() for c in chunks]
+        # Many chunks make one text: tokens never cross them, unless one that ends in white space meets the next.
+        texts, first = [], 0
+        for i, chunk in enumerate(chunks, 1):
+            if i - first == 1_000 or i == len(chunks) or chunk[-1].isspace():
+                texts.append("x" + "".join(chunks[first:i]))
+                first = i
+        coded = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)], self.b.encode(texts, num_threads=1)
+        sides = []
+        for ids, sizes, lead in zip(coded, (self.a_sizes, self.b_sizes), (1, 2)):  # B puts a space before the x
+            own = [np.array(x, np.int64) for x in ids]
+            sides.append(np.concatenate([x[np.cumsum(sizes[x]) > lead] for x in own]))
+        a, b = sides
+        if not b"".join(map(self.a_bytes.__getitem__, a.tolist())) == b"".join(map(self.b_bytes.__getitem__, b.tolist())) == b"".join(data):
+            return None
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        ends = a_ends[b_ends[np.searchsorted(b_ends, a_ends)] == a_ends]
+        chunk = np.searchsorted(np.cumsum([*map(len, data)]), ends)
+        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
+        a_times, b_times = np.bincount(a_group, minlength=len(ends)), np.bincount(b_group, minlength=len(ends))
+        total = lambda values: np.bincount(chunk, values, len(chunks)).astype(np.int64)
+        numbers = np.stack([total(a_times), total(b_times), total(None), total(a_times * b_times)])
+
+        # Every different A token of a group with every different B token of it.
+        (x, left, n), (y, right, m) = (_different(g, ids) for g, ids in ((a_group, a), (b_group, b)))
+        partners = np.bincount(y, minlength=len(ends))
+        reach = partners[x]
+        step = np.arange(reach.sum()) - np.repeat(np.cumsum(reach) - reach, reach)
+        other = np.repeat((np.cumsum(partners) - partners)[x], reach) + step
+        pairs, times = np.repeat(left, reach) << 32 | right[other], np.repeat(n, reach) * m[other]
+        cuts = np.searchsorted(chunk[np.repeat(x, reach)], np.arange(len(chunks) + 1))
+
+        # Ids in the order of groups, A before B, each with the sign that follows it.
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        last = [np.diff(g, append=-1) != 0 for g in (a_group, b_group)]
+        signs = np.concatenate([np.where(last[0], "|", ","), np.where(last[1], ";", ",")])[order]
+        names = [f"{i}{sign}" for i, sign in zip(np.concatenate([a, b])[order].tolist(), signs.tolist())]
+        places = np.cumsum([0, *(numbers[0] + numbers[1])]).tolist()
+        lists = np.empty((3, len(chunks)), object)
+        for i, (start, stop, low, high) in enumerate(zip(places, places[1:], cuts.tolist(), cuts[1:].tolist())):
+            lists[0, i], lists[1, i], lists[2, i] = "".join(names[start:stop]), pairs[low:high], times[low:high]
+        return numbers, lists
+
+
+def _different(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids of each group, in the order of groups, and how often each occurs there."""
+    found, times = np.unique(groups << 32 | ids, return_counts=True)
+    return found >> 32, found & (1 << 32) - 1, times
 
 
 class Counts:
@@ -238,7 +266,7 @@ def align_texts(docs: DataFrame, bytes_file: str, pieces_file: str, text: str =
                 n_a, n_b, n_groups, n_links, same, n_best, count_sum = (np.diff(np.cumsum([0, *c[rows]])[ends]) for c in memo.columns[:7])
                 good = same == np.diff(ends)
                 figures = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "n_best": n_best, "count_sum": count_sum}
-                groups = [";".join(memo.columns[7][rows[a:b]]) if g else "" for a, b, g in zip(ends, ends[1:], good)]
+                groups = ["".join(memo.columns[7][rows[a:b]])[:-1] if g else "" for a, b, g in zip(ends, ends[1:], good)]
                 return {n: np.where(good, x, 0) for n, x in figures.items()} | {"groups": groups}
 
             return align

@@ -122,8 +122,9 @@ def test_mined_rules_generalise_from_labels(spark):
     marked = table.withColumn("tokens", url_rules.url_tokens(F.col("url"))).withColumn("label", F.when(F.col("known"), label))
     mined = url_rules.mine_rules(marked, "tokens", "label", support=0.02).collect()
     assert (["path:casino", "path:win"], "block") in [(r.needs, r.verdict) for r in mined]
+    known = marked.where("known").select("tokens", "label").distinct().collect()
     for r in mined:
-        same = [x for x in marked.where("known").collect() if set(r.needs) <= set(x.tokens)]
+        same = [x for x in known if set(r.needs) <= set(x.tokens)]
         share = sum(x.label == r.verdict for x in same) / len(same)
         assert share == pytest.approx(r.confidence) and share >= 0.7 and r.token in r.needs
     rules = [url_rules.Rule("block", "shop", f"/{a}/{b}/casino/win/") for a in words for b in words] + [url_rules.Rule("allow", "shop", "/")]
