@@ -60,23 +60,23 @@ class Aligner:
             return []
         return [" " + text] if self.whole else CHUNK.findall(" " + text)
 
-    def align(self, chunks: list[str]) -> tuple[np.ndarray, ...]:
+    def align(self, chunks: list[str], named: bool = True) -> tuple[np.ndarray, ...]:
         """For each chunk: numbers of A tokens, B tokens, groups and links, whether its bytes agree, the groups as
-        text, the different links as `a << 32 | b`, and how often each occurs. A link may be listed again."""
+        text (if `named`), the different links as `a << 32 | b`, and how often each occurs. A link may be listed again."""
         numbers, held = np.zeros((5, len(chunks)), np.int64), np.empty((3, len(chunks)), object)
         held[0].fill("")
         held[1:].fill(np.zeros(0, np.int64))
         parts = [np.array([i for i, c in enumerate(chunks) if "▁" not in c], np.int64)]  # B reads ▁ as a space
         while parts:
             at = parts.pop()
-            found = self._align([chunks[i] for i in at]) if len(at) else None
+            found = self._align([chunks[i] for i in at], named) if len(at) else None
             if found:
                 numbers[:4, at], numbers[4, at], held[:, at] = found[0], 1, found[1]
             elif len(at) > 1:
                 parts += np.array_split(at, 2)
         return (*numbers, *held)
 
-    def _align(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+    def _align(self, chunks: list[str], named: bool) -> tuple[np.ndarray, np.ndarray] | None:
         """The figures and lists of `align`, or nothing where the bytes of some chunk do not come back."""
         data = [c.encode() for c in chunks]
         # Many chunks make one text: tokens never cross them, unless one that ends in white space meets the next.
@@ -110,15 +110,19 @@ class Aligner:
         pairs, times = np.repeat(left, reach) << 32 | right[other], np.repeat(n, reach) * m[other]
         cuts = np.searchsorted(chunk[np.repeat(x, reach)], np.arange(len(chunks) + 1))
 
+        lists = np.empty((3, len(chunks)), object)
+        for i, (low, high) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
+            lists[:, i] = "", pairs[low:high], times[low:high]
+        if not named:
+            return numbers, lists
+
         # Ids in the order of groups, A before B, each with the sign that follows it.
         order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
         last = [np.diff(g, append=-1) != 0 for g in (a_group, b_group)]
         signs = np.concatenate([np.where(last[0], "|", ","), np.where(last[1], ";", ",")])[order]
         names = [f"{i}{sign}" for i, sign in zip(np.concatenate([a, b])[order].tolist(), signs.tolist())]
         places = np.cumsum([0, *(numbers[0] + numbers[1])]).tolist()
-        lists = np.empty((3, len(chunks)), object)
-        for i, (start, stop, low, high) in enumerate(zip(places, places[1:], cuts.tolist(), cuts[1:].tolist())):
-            lists[0, i], lists[1, i], lists[2, i] = "".join(names[start:stop]), pairs[low:high], times[low:high]
+        lists[0] = ["".join(names[start:stop]) for start, stop in zip(places, places[1:])]
         return numbers, lists
 
 
@@ -147,7 +151,7 @@ def collect_pairs(docs: DataFrame, text: str, aligner: Callable[[], Aligner], fl
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner()
-        memo = WordMemo(own.align)
+        memo = WordMemo(lambda chunks: own.align(chunks, named=False))
         pairs, counts, held, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
 
         def add_up() -> None:

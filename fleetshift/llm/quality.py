@@ -49,15 +49,15 @@ def repeated_words(rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
     sequences one word longer at a time, so different ones never mix.
     """
     owner = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-    code = owner if len(rows) >= WINDOW else owner[:0]
+    # Windows that would run into the next text are none, so they are left out before counting.
+    start = np.flatnonzero(owner[: 1 - WINDOW] == owner[WINDOW - 1 :])
+    code, times = owner[start], np.zeros(0, np.int64)
     for i in range(WINDOW):
-        pair = code[: len(rows) - WINDOW + 1] * (rows.max(initial=0) + 1) + rows[i : len(rows) - WINDOW + 1 + i]
-        _, code, times = np.unique(pair, return_inverse=True, return_counts=True)
+        _, code, times = np.unique(code * (rows.max(initial=0) + 1) + rows[start + i], return_inverse=True, return_counts=True)
     marks = np.zeros(len(rows) + 1, np.int64)
-    if len(code):
-        start = np.flatnonzero((times[code] > 1) & (owner[: len(code)] == owner[WINDOW - 1 :]))
-        np.add.at(marks, start, 1)
-        np.add.at(marks, start + WINDOW, -1)
+    again = start[times[code] > 1]
+    np.add.at(marks, again, 1)
+    np.add.at(marks, again + WINDOW, -1)
     return np.bincount(owner, np.cumsum(marks)[:-1] > 0, len(ends) - 1).astype(np.int64)
 
 
