@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -181,10 +181,43 @@ class Codec:
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text."""
-        parts, name, shape = self._parts, self._file, self._shape
+        start = self._encoder()
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(start(), batches)
+
+        return encode.asNondeterministic()(text)
+
+    def decode(self, ids: Column) -> Column:
+        """The text of token ids, special tokens included. Bytes that form no character become U+FFFD."""
+        parts = self._parts
+
+        @F.arrow_udf("string")
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                yield decoded(batch, parts.value[0])
+
+        return decode.asNondeterministic()(ids)
+
+    def encode_and_decode(self, text: Column) -> Column:
+        """A struct of a text's token `ids` and the `text` they decode to, with one copy of the vocabulary in each task."""
+        start, parts = self._encoder(), self._parts
+
+        @F.arrow_udf("ids array<int>, text string")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode = start()
+            for batch in batches:
+                ids = encode(batch)
+                yield pa.StructArray.from_arrays([ids, decoded(ids, parts.value[0])], ["ids", "text"])
+
+        return both.asNondeterministic()(text)
+
+    def _encoder(self) -> Callable[[], Callable[[pa.Array], pa.ListArray]]:
+        """What a task calls once to get the function from texts to ids."""
+        parts, name, shape = self._parts, self._file, self._shape
+
+        def start() -> Callable[[pa.Array], pa.ListArray]:
             vocabulary, lexicon = parts.value
             lexicon.table = np.memmap(SparkFiles.get(name), np.int32, "r", shape=shape)
             special = vocabulary.special
@@ -207,7 +240,7 @@ class Codec:
                     return split_words(text)
                 return [w for p in cut.split(text) for w in ([p] if p in special else split_words(p))]
 
-            for batch in batches:
+            def encode(batch: pa.Array) -> pa.ListArray:
                 ids, counts = [], []
                 for texts in text_slices(x.as_py() for x in batch):
                     words = [words_of(t) for t in texts]
@@ -219,25 +252,20 @@ class Codec:
                         before = np.zeros(1, np.int64)
                     counts.append(np.diff(before[np.cumsum([0, *map(len, words)])]))
                 ends = np.cumsum(np.concatenate([[0], *counts]))[: len(batch) + 1]
-                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, ID), *ids])))
+                return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, ID), *ids])))
 
-        return encode.asNondeterministic()(text)
+            return encode
 
-    def decode(self, ids: Column) -> Column:
-        """The text of token ids, special tokens included. Bytes that form no character become U+FFFD."""
-        parts = self._parts
+        return start
 
-        @F.arrow_udf("string")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token = parts.value[0].tokens.__getitem__
-            for batch in batches:
-                texts = [pa.array([], pa.string())]
-                for i in range(0, len(batch), 512):
-                    found = (x.values.to_numpy().tolist() if x.is_valid else [] for x in batch[i : i + 512])
-                    texts.append(pa.array([b"".join(map(token, x)).decode("utf-8", "replace") for x in found], pa.string()))
-                yield pa.concat_arrays(texts)
 
-        return decode.asNondeterministic()(ids)
+def decoded(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The text of each list of ids, joined a few hundred lists at a time."""
+    token, texts = vocabulary.tokens.__getitem__, [pa.array([], pa.string())]
+    for i in range(0, len(ids), 512):
+        found = (x.values.to_numpy().tolist() if x.is_valid else [] for x in ids[i : i + 512])
+        texts.append(pa.array([b"".join(map(token, x)).decode("utf-8", "replace") for x in found], pa.string()))
+    return pa.concat_arrays(texts)
 
 
 def _share(spark: SparkSession, data: bytes) -> str:

@@ -51,12 +51,12 @@ def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = Non
     """Token count and digests of the token ids and of the decoded text of every document."""
     docs = read(spark, root, "documents")
     codec = bpe.Codec(spark, tokenizer("byte_bpe_50k.json", tokenizers), bpe.frequent_words(docs))
-    encoded = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    encoded = docs.select("doc_id", codec.encode_and_decode(F.col("text")).alias("coded")).select("doc_id", "coded.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

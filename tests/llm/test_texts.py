@@ -46,6 +46,8 @@ def test_tokens_equal_the_library(spark, docs, empty, tokenizers):
     codec = bpe.Codec(spark, path, bpe.frequent_words(docs))
     for table in (docs.where("text is not null"), mixed):
         done = table.select("text", codec.encode(F.col("text")).alias("ids")).withColumn("back", codec.decode(F.col("ids"))).collect()
+        both = table.select("text", codec.encode_and_decode(F.col("text")).alias("coded")).select("text", "coded.ids", F.col("coded.text").alias("back"))
+        assert both.collect() == done
         assert [r.ids for r in done] == [x.ids for x in library.encode_batch([r.text for r in done], add_special_tokens=False)]
         assert all(r.back == r.text for r in done)
     assert docs.where("text is null").select(codec.encode(F.col("text"))).first()[0] == []
