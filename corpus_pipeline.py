@@ -49,9 +49,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same text."""
     codec = bpe.Codec(spark, tokenizer("byte_bpe_50k.json", None), bpe.frequent_words(docs))
-    encoded = docs.withColumn("ids", codec.encode(F.col("text")))
-    same = codec.decode(F.col("ids")) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("decodes"))
+    coded = docs.select("doc_id", "lang", "source", "text", codec.encode_and_decode(F.col("text")).alias("coded"))
+    same = F.col("coded.text") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "lang", "source", F.size("coded.ids").alias("n_tokens"), "coded.ids", same.alias("decodes"))
 
 
 STAGES = [
