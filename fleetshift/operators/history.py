@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetshift.functions import keys as K
@@ -41,7 +41,7 @@ def hourly_flows(
             "pu_id",
             "do_id",
         )
-        .groupBy("pu_period", "do_period", "route_key")
+        .groupBy("pu_period", "do_period", "route_key", *_apart("pu_id", "do_id"))
         .agg(
             F.max("pu_id").alias("pu_zone"),
             F.max("do_id").alias("do_zone"),
@@ -51,9 +51,14 @@ def hourly_flows(
     return _with_hours(counted)
 
 
+def _apart(pu: str, do: str) -> list[Column]:
+    """Grouping columns that keep routes apart whose zone ids are too large for a route key."""
+    return [F.when(F.col("route_key").isNull(), F.col(zone)).alias(f"_{zone}") for zone in (pu, do)]
+
+
 def combine_flows(parts: DataFrame) -> DataFrame:
     """Hourly flows of all trips from the hourly flows of parts of them."""
-    counted = parts.groupBy("pu_period", "do_period", "route_key").agg(
+    counted = parts.groupBy("pu_period", "do_period", "route_key", *_apart("pu_zone", "do_zone")).agg(
         F.max("pu_zone").alias("pu_zone"), F.max("do_zone").alias("do_zone"), F.sum("demand").cast("int").alias("demand")
     )
     return _with_hours(counted)
@@ -80,27 +85,21 @@ def mark_observed(df: DataFrame) -> DataFrame:
 
 def hourly_route_demand(flows: DataFrame) -> DataFrame:
     """Observed departures per pickup hour, zone and route; the model's input table."""
-    return (
-        flows.groupBy(F.col("pu_period").alias("period"), F.col("pu_zone").alias("zone"), "route_key")
-        .agg(
-            F.max("pu_hour_start").alias("hour_start"),
-            F.max("year").alias("year"),
-            F.max("month").alias("month"),
-            F.max("day").alias("day"),
-            F.max("hour").alias("hour"),
-            F.sum("demand").cast("int").alias("demand"),
-        )
-        .transform(mark_observed)
-    )
+    counted = _per_route(flows, "pu", "demand")
+    parts = [c.alias(n) for c, n in zip(K.period_parts("period"), ["year", "month", "day", "hour"])]
+    return mark_observed(counted.select("period", "zone", "route_key", K.hour_start_from_period("period").alias("hour_start"), *parts, "demand"))
 
 
 def hourly_route_supply(flows: DataFrame) -> DataFrame:
     """Observed arrivals per drop-off hour, zone and route."""
-    return (
-        flows.groupBy(F.col("do_period").alias("period"), F.col("do_zone").alias("zone"), "route_key")
-        .agg(F.max("do_hour_start").alias("hour_start"), F.sum("demand").cast("int").alias("supply"))
-        .transform(mark_observed)
-    )
+    counted = _per_route(flows, "do", "supply")
+    return mark_observed(counted.select("period", "zone", "route_key", K.hour_start_from_period("period").alias("hour_start"), "supply"))
+
+
+def _per_route(flows: DataFrame, end: str, measure: str) -> DataFrame:
+    """Trips by the period and zone of one end of the flows (``pu`` or ``do``); calendar columns follow from the period."""
+    ends = flows.select(F.col(f"{end}_period").alias("period"), F.col(f"{end}_zone").alias("zone"), "route_key", "demand")
+    return ends.groupBy("period", "zone", "route_key").agg(F.sum("demand").cast("int").alias(measure))
 
 
 def _route_pairs(supply: DataFrame, demand: DataFrame, keep) -> DataFrame:

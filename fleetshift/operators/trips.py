@@ -75,25 +75,28 @@ def trip_rejects(raw: DataFrame) -> DataFrame:
 
 
 def filter_pickup_window(
-    trips: DataFrame, start: dt.datetime = HISTORY_START, end: dt.datetime = HISTORY_END
+    trips: DataFrame, start: dt.datetime | str = HISTORY_START, end: dt.datetime | str = HISTORY_END
 ) -> DataFrame:
     """Trips whose pickup lies in ``[start, end]``, both bounds inclusive.
 
+    A bound may be a day as text, such as ``30 JUN 2019``, which means its midnight.
     Where trips are stored by ``pickup_month``, folders outside the window are not read.
     """
-    within = F.col("pickup_ts").between(K.wall_clock(start), K.wall_clock(end))
+    lo, hi = (K.parse_day(F.lit(t)) if isinstance(t, str) else K.wall_clock(t) for t in (start, end))
+    within = F.col("pickup_ts").between(lo, hi)
     if "pickup_month" in trips.columns:
-        within &= F.col("pickup_month").between(start.year * 100 + start.month, end.year * 100 + end.month)
+        month = lambda t: F.year(t) * 100 + F.month(t)
+        within &= F.col("pickup_month").between(month(lo), month(hi))
     return trips.where(within)
 
 
-def filter_pickup_dates(trips: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def filter_pickup_dates(trips: DataFrame, first: dt.date, last: dt.date, time: str = "pickup_ts") -> DataFrame:
     """Trips picked up on a date from ``first`` to ``last`` inclusive."""
     lo = dt.datetime.combine(first, dt.time())
     hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
     return trips.where(
-        (F.col("pickup_ts") >= K.wall_clock(lo))
-        & (F.col("pickup_ts") < K.wall_clock(hi))
+        (F.col(time) >= K.wall_clock(lo))
+        & (F.col(time) < K.wall_clock(hi))
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from fleetshift.operators.allocate import DEFAULT_HI, DEFAULT_LO, allocate
 from fleetshift.operators.balance import ForecastBalance
-from fleetshift.sources.storage import Warehouse, typed
+from fleetshift.sources.storage import Warehouse, by_day, typed
 from fleetshift.sources.tables import ORDERS_SCHEMA
 
 ZONE_DEMAND_SCHEMA = T.StructType(
@@ -105,8 +105,14 @@ def make_deploy_orders(
 
 
 def seed_orders(wh: Warehouse, standing: DataFrame) -> DataFrame:
-    """Start the orders table from standing orders of an earlier run."""
-    return wh.refresh(standing, ORDERS_TABLE, ORDERS_SCHEMA)
+    """Start the orders table, which is stored by day, from standing orders of an earlier run."""
+    wh.read_partitioned(ORDERS_TABLE, ORDERS_SCHEMA, "day")
+    wh.replace_partitions(ORDERS_TABLE, by_day(typed(standing, ORDERS_SCHEMA), "fcst_period"), "day", wh.partitions(ORDERS_TABLE))
+    return stored_orders(wh)
+
+
+def stored_orders(wh: Warehouse) -> DataFrame:
+    return wh.read_partitioned(ORDERS_TABLE, ORDERS_SCHEMA, "day").drop("day")
 
 
 def day_ranges(first_day: int, days: int) -> list[tuple[int, int]]:
@@ -128,4 +134,4 @@ def daily_deploy_orders(
     out = None
     for lo, hi in day_ranges(first_day, days):
         out = make_deploy_orders(wh, forecast, routes, lo, hi)
-    return out if out is not None else wh.read(ORDERS_TABLE)
+    return out if out is not None else stored_orders(wh)

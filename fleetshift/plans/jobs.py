@@ -41,6 +41,16 @@ def _report_load(name: str, stored: DataFrame) -> DataFrame:
     return stored
 
 
+def _root_key(root: str) -> str:
+    """A short name for a data root, for what is stored per root."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
+def warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The stored tables of one data root; all jobs over that root share them, and no other root's job sees them."""
+    return Warehouse(spark, database=f"fleet_{_root_key(root)}")
+
+
 def _clean(spark: SparkSession, root: str) -> DataFrame:
     return T.clean_trips(read_trips(spark, root))
 
@@ -55,6 +65,11 @@ def _shared_flows(spark: SparkSession, root: str) -> DataFrame:
     return H.hourly_flows(_clean(spark, root)).checkpoint()
 
 
+def _route_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Clean trips per route and hour, kept per data root and extended by the folders that arrived since."""
+    return HL.count_route_hours(read_trips(spark, root), f"{shared_dir(spark)}/fleetshift/route_hours/{_root_key(root)}")
+
+
 def _balance(spark: SparkSession, root: str) -> B.ForecastBalance:
     return B.ForecastBalance(read_table(spark, root, "demand_forecast"), read_table(spark, root, "route_uploads"))
 
@@ -78,7 +93,7 @@ def ingest_raw_trips(spark: SparkSession, root: str) -> DataFrame:
     The month partition lets later window filters on ``pickup_ts`` prune
     whole folders.  A rerun publishes a new version; it never appends.
     """
-    wh = Warehouse(spark)
+    wh = warehouse(spark, root)
     clean = _clean(spark, root).withColumn(
         "pickup_month", (F.year("pickup_ts") * 100 + F.month("pickup_ts")).cast("int")
     )
@@ -91,11 +106,12 @@ def ingest_raw_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the rows the cleaning rule drops, with the first reason each fails."""
-    return Warehouse(spark).write(T.trip_rejects(read_trips(spark, root)), "trip_rejects")
+    return warehouse(spark, root).write(T.trip_rejects(read_trips(spark, root)), "trip_rejects")
 
 
-def trips_in_window(spark: SparkSession, root: str) -> DataFrame:
-    return T.filter_pickup_window(_clean(spark, root))
+def trips_in_window(spark: SparkSession, root: str, start: str = "1 JAN 2017", end: str = "30 JUN 2019") -> DataFrame:
+    """Clean trips picked up from midnight of ``start`` to midnight of ``end``."""
+    return T.filter_pickup_window(_clean(spark, root), start, end)
 
 
 def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -120,12 +136,12 @@ def preview_trips(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def build_zone_distances(spark: SparkSession, root: str) -> DataFrame:
-    return _report_load("zone_distances", Warehouse(spark).write(R.zone_distances(_clean(spark, root)), "zone_distances"))
+    return _report_load("zone_distances", warehouse(spark, root).write(R.zone_distances(_clean(spark, root)), "zone_distances"))
 
 
 def complete_zone_distances(spark: SparkSession, root: str) -> DataFrame:
     """Shortest driving distance between all zones that uploaded routes connect, stored for planning."""
-    return Warehouse(spark).write(R.complete_distances(read_table(spark, root, "route_uploads")), "complete_zone_distances")
+    return warehouse(spark, root).write(R.complete_distances(read_table(spark, root, "route_uploads")), "complete_zone_distances")
 
 
 def route_distances_strict(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +154,7 @@ def route_durations(spark: SparkSession, root: str) -> DataFrame:
 
 def load_uploaded_routes(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded route statistics registered as a table under their declared schema."""
-    return Warehouse(spark).register_typed("route_uploads", table_path(root, "route_uploads"), ROUTES_SCHEMA)
+    return warehouse(spark, root).register_typed("route_uploads", table_path(root, "route_uploads"), ROUTES_SCHEMA)
 
 
 def parquet_file_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +200,7 @@ def _history_views(flows: DataFrame) -> dict[str, DataFrame]:
 
 def build_history_tables(spark: SparkSession, root: str) -> DataFrame:
     """Store route demand, supply, surplus and deficit from one stored copy of the flows."""
-    wh = Warehouse(spark)
+    wh = warehouse(spark, root)
     flows = wh.write(H.hourly_flows(_clean(spark, root)), "history_flows")
     views = _history_views(flows)
     for name, df in views.items():
@@ -207,11 +223,9 @@ def build_history_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_history_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Load the trip folders that the stored flow history lacks; report what each folder added or restated."""
-    folders, parts = HL.load_deliveries(read_trips(spark, root), f"{shared_dir(spark)}/fleetshift/history_loads/{_root_key(root)}")
-    if parts is not None:
-        Warehouse(spark).write(H.combine_flows(parts), "loaded_flows")
-    return HL.load_report(spark, folders, parts)
+    """Load new and changed trip folders into the stored flow history; report what each folder added or restated."""
+    store = f"{shared_dir(spark)}/fleetshift/history_loads/{_root_key(root)}"
+    return HL.load_report(spark, *HL.load_deliveries(warehouse(spark, root), read_trips(spark, root), store))
 
 
 def history_zone_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +278,7 @@ def zero_filled_zone_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_balance_tables(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark)
+    wh = warehouse(spark, root)
     b = D.refresh_balance_tables(wh, read_table(spark, root, "demand_forecast"), read_table(spark, root, "route_uploads"))
     return b.demand
 
@@ -272,7 +286,7 @@ def refresh_balance_tables(spark: SparkSession, root: str) -> DataFrame:
 def copy_forecast_table(spark: SparkSession, root: str) -> DataFrame:
     """Copy the forecast into a new table and prove the copy both ways."""
     source = read_table(spark, root, "demand_forecast")
-    copy = Warehouse(spark).write(source, "forecast_copy")
+    copy = warehouse(spark, root).write(source, "forecast_copy")
     if not same_rows(source, copy):
         raise RuntimeError("forecast copy differs from its source")
     return copy
@@ -293,7 +307,7 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
 
 def register_spark_tables(spark: SparkSession, root: str) -> DataFrame:
     """Register stored history and forecast folders in a ``forecasting`` database."""
-    wh = Warehouse(spark)
+    wh = warehouse(spark, root)
     flows = _shared_flows(spark, root)
     demand_path = _stored_path(wh, H.hourly_route_demand(flows), "route_demand_by_month", ["year", "month"])
     supply_path = _stored_path(wh, H.hourly_route_supply(flows), "route_supply", None)
@@ -390,13 +404,13 @@ def _planned(spark: SparkSession, root: str) -> tuple[D.Balances, DataFrame]:
 
 
 def make_deploy_orders(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark)
+    wh = warehouse(spark, root)
     D.seed_orders(wh, read_table(spark, root, "deploy_orders"))
     return D.make_deploy_orders(wh, read_table(spark, root, "demand_forecast"), read_table(spark, root, "route_uploads"))
 
 
 def daily_deploy_orders_week(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark)
+    wh = warehouse(spark, root)
     D.seed_orders(wh, read_table(spark, root, "deploy_orders"))
     return D.daily_deploy_orders(
         wh, read_table(spark, root, "demand_forecast"), read_table(spark, root, "route_uploads"), 20190701, 7
@@ -440,7 +454,7 @@ def stored_deployment_reports(spark: SparkSession, root: str) -> DataFrame:
     are refreshed only if that root has none stored yet.
     """
     routes, orders = read_table(spark, root, "route_uploads"), read_table(spark, root, "deploy_orders")
-    wh = Warehouse(spark, database=f"planning_{_root_key(root)}")
+    wh = warehouse(spark, root)
     balances = D.stored_balances(wh) or D.refresh_balance_tables(wh, read_table(spark, root, "demand_forecast"), routes)
     export_csv(
         deployment_schedule(orders, balances.deficits, routes),
@@ -520,8 +534,8 @@ def approx_top_pickup_zones(spark: SparkSession, root: str, share: float = 0.015
 
 def forecast_seasonal_mean(spark: SparkSession, root: str) -> DataFrame:
     """Next week's departures per route as the weekday-hour mean, stored as a forecast table."""
-    forecast = FC.forecast_seasonal_mean(spark, _clean(spark, root))
-    return Warehouse(spark).write(forecast, "seasonal_forecast")
+    forecast = FC.forecast_seasonal_mean(spark, _route_hours(spark, root))
+    return warehouse(spark, root).write(forecast, "seasonal_forecast")
 
 
 def published_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -529,34 +543,29 @@ def published_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return FC.forecast_accuracy(read_table(spark, root, "demand_forecast"), _clean(spark, root))
 
 
-def _root_key(root: str) -> str:
-    """A short name for a data root, for what is stored per root."""
-    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-
-
 def _models(spark: SparkSession, root: str) -> str:
     return f"{shared_dir(spark)}/fleetshift/models/demand_gbt/{_root_key(root)}"
 
 
 def _fit_and_save(spark: SparkSession, root: str) -> FC.DemandModel:
     path = f"{_models(spark, root)}/{new_version()}"
-    FC.fit_demand_model(spark, _clean(spark, root)).save(path)
+    FC.fit_demand_model(spark, _route_hours(spark, root)).save(path)
     return FC.DemandModel.load(spark, path)
 
 
 def forecast_demand_gbt(spark: SparkSession, root: str) -> DataFrame:
     """Fit the demand model on the full history, save it, and store next week's forecast."""
     model = _fit_and_save(spark, root)
-    return Warehouse(spark).write(FC.forecast_with_model(spark, model), "model_forecast")
+    return warehouse(spark, root).write(FC.forecast_with_model(spark, model), "model_forecast")
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
-    return FC.backtest(spark, _clean(spark, root))
+    return FC.backtest(spark, _route_hours(spark, root))
 
 
 def monitor_saved_model(spark: SparkSession, root: str) -> DataFrame:
     """Daily error of the saved demand model in the month after training, to see when to fit it anew."""
-    return FC.monitor_model(spark, _saved_model(spark, root), _clean(spark, root))
+    return FC.monitor_model(spark, _saved_model(spark, root), _route_hours(spark, root))
 
 
 def validate_features(spark: SparkSession, root: str) -> DataFrame:
@@ -590,7 +599,7 @@ def stream_trip_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Append the trips of new files to the table ``streamed_trips``."""
     sink, checkpoint = _stream_dirs(spark, "clean_trips", root)
     trips = ST.ingest_trip_stream(spark, table_path(root, "trips"), sink, checkpoint)
-    Warehouse(spark).register("streamed_trips", sink)
+    warehouse(spark, root).register("streamed_trips", sink)
     return trips
 
 
@@ -608,10 +617,10 @@ def trips_to_deploy_orders(
     spark: SparkSession, root: str, lo: int = A.DEFAULT_LO, hi: int = A.DEFAULT_HI
 ) -> DataFrame:
     """From raw trips to orders: clean, derive routes, forecast by weekday-hour means, allocate."""
-    wh = Warehouse(spark)
+    wh = warehouse(spark, root)
     clean = wh.write(_clean(spark, root), "clean_trips_planning")
     routes = wh.write(R.planning_routes(clean), "planning_routes")
-    forecast = wh.write(FC.forecast_seasonal_mean(spark, clean), "seasonal_forecast")
+    forecast = wh.write(FC.forecast_seasonal_mean(spark, _route_hours(spark, root)), "seasonal_forecast")
     fb = B.ForecastBalance(forecast, routes)
     allocation = A.allocate(fb.deficits, routes, fb.surpluses, lo, hi)
     stored = wh.write(allocation, "trip_allocation")

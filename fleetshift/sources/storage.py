@@ -1,10 +1,11 @@
-"""Stored tables: write, register, replace whole or by period range.
+"""Stored tables: write, register, replace whole or by partition.
 
-Every write lands in a fresh version folder ``{root}/tables/{name}/v-<stamp>``; the
-catalog name is then pointed at it.  Nothing is deleted or overwritten in
-place, so a job that dies half-way leaves the previous version intact and a
-rerun simply publishes a new one.  Dropping a registration leaves its files,
-as external tables do.  Old versions are kept for the operator to expire.
+Every write lands in a fresh version folder ``{root}/{database}/{name}/v-<stamp>``; the
+catalog name, or only the partitions concerned, is then pointed at it.  Nothing
+is overwritten in place, so a job that dies half-way leaves the previous
+version intact and a rerun simply publishes a new one.  Dropping a registration
+leaves its files, as external tables do.  Old versions stay until
+:meth:`Warehouse.expire` removes those that the same warehouse object wrote.
 
 The storage root defaults to a sub-folder of the cluster's shared
 ``spark.checkpoint.dir``.
@@ -49,6 +50,7 @@ class Warehouse:
         self.spark = spark
         self.root = (root or storage_root(spark)).rstrip("/")
         self.database = database
+        self._written: dict[str, list[str]] = {}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION '{self.root}/{database}.db'"
         )
@@ -56,6 +58,14 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return name if "." in name else f"{self.database}.{name}"
 
+    def folder(self, name: str) -> str:
+        return f"{self.root}/{self.database}/{name}"
+
+    def _new_version(self, name: str) -> str:
+        path = f"{self.folder(name)}/{new_version()}"
+        self._written.setdefault(name, []).append(path)
+        return path
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
@@ -100,7 +110,7 @@ class Warehouse:
         partition_by: list[str] | None = None,
     ) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and return that version read back."""
-        path = f"{self.root}/tables/{name}/{new_version()}"
+        path = self._new_version(name)
         writer = df.write.mode("errorifexists").option("compression", codec)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -123,7 +133,7 @@ class Warehouse:
         is registered again with its newest complete version.
         """
         if not self.exists(name):
-            newest = latest_version(self.spark, f"{self.root}/tables/{name}")
+            newest = latest_version(self.spark, self.folder(name))
             if newest:
                 self.register(name, newest)
                 return self.read(name)
@@ -139,21 +149,120 @@ class Warehouse:
         hi: int,
         schema: T.StructType,
     ) -> DataFrame:
-        """Remove periods ``lo..hi`` (inclusive) from ``name`` and insert ``rows``.
+        """Remove periods ``lo..hi`` (inclusive) from ``name`` and insert ``rows``, which must lie in that range.
 
-        Periods outside the range stay untouched; an empty ``rows`` still
-        clears the range.  Bounds are compared as integers, never parsed.
+        The table is stored by day.  Only the days of the range are written
+        again, their other hours kept; an empty ``rows`` still clears the range.
+        Bounds are compared as integers, never parsed.
+        """
+        period, first, last = F.col(period_col), lo // 100, hi // 100
+        within = F.coalesce(period.between(lo, hi), F.lit(False))
+        new = typed(rows, schema).withColumn(
+            period_col, F.when(within, period).otherwise(F.raise_error(F.lit(f"new rows of {name} lie outside {lo}..{hi}")).cast("int"))
+        )
+        kept = self.read_partitioned(name, schema, "day").where(F.col("day").between(first, last) & ~within).drop("day")
+        held = [day for day in self.partitions(name) if first <= day <= last]
+        self.replace_partitions(name, by_day(kept.unionByName(new), period_col), "day", held)
+        return self.read_partitioned(name, schema, "day").drop("day")
+
+    def read_partitioned(self, name: str, schema: T.StructType, by: str) -> DataFrame:
+        """Rows of a table stored by the int column ``by``, which comes last.
+
+        A table that was never written is created empty; one that the catalog
+        has lost gets the newest complete version of every partition.
+        """
+        if not self.exists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE {quote(self.qualified(name))} ({columns}, `{by}` int) "
+                f"USING parquet PARTITIONED BY (`{by}`) LOCATION '{self.folder(name)}'"
+            )
+            self._point(name, by, latest_partitions(self.spark, self.folder(name), by))
+        return self.spark.table(self.qualified(name))
+
+    def partitions(self, name: str) -> list[int]:
+        found = self.spark.sql(f"SHOW PARTITIONS {quote(self.qualified(name))}").collect()
+        return [int(r.partition.split("=")[1]) for r in found]
+
+    def replace_partitions(self, name: str, rows: DataFrame, by: str, emptied: list[int]) -> None:
+        """Replace each partition that ``rows`` have, and those in ``emptied`` even if they have none.
+
+        Each partition changes from its old to its new files in one step; all
+        others keep their files, whenever the job stops.
+        """
+        self._point(name, by, write_partitions(rows, by, self._new_version(name), emptied))
+
+    def _point(self, name: str, by: str, folders: dict[int, str]) -> None:
+        q, known = quote(self.qualified(name)), set(self.partitions(name))
+        added = [f"PARTITION (`{by}`={v}) LOCATION '{path}'" for v, path in folders.items() if v not in known]
+        if added:
+            self.spark.sql(f"ALTER TABLE {q} ADD IF NOT EXISTS {' '.join(added)}")
+        for value in sorted(known & set(folders)):
+            self.spark.sql(f"ALTER TABLE {q} PARTITION (`{by}`={value}) SET LOCATION '{folders[value]}'")
+        self.spark.catalog.refreshTable(self.qualified(name))
+
+    def expire(self, name: str) -> int:
+        """Delete the versions of ``name`` that this object wrote and no query of the table reads any more.
+
+        Frames that were returned for those versions stop working.  Returns how
+        many versions went; the current one always stays.
         """
-        current = self.ensure(name, schema)
-        p = F.col(period_col)
-        kept = current.where(p.isNull() | ~p.between(F.lit(lo), F.lit(hi)))
-        return self.write(kept.unionByName(typed(rows, schema)), name)
+        used = [self.location(name)]
+        if _plain(used[0]) == _plain(self.folder(name)):  # each partition has files of its own
+            by = next(c.name for c in self.spark.catalog.listColumns(self.qualified(name)) if c.isPartition)
+            used = [*latest_partitions(self.spark, self.folder(name), by).values()]
+        old = [p for p in self._written.get(name, []) if not any(_plain(u).startswith(_plain(p)) for u in used)]
+        for path in old:
+            fs, hadoop_path = _files(self.spark, path)
+            fs.delete(hadoop_path(path), True)
+        self._written[name] = [p for p in self._written.get(name, []) if p not in old]
+        return len(old)
+
+
+def by_day(rows: DataFrame, period_col: str) -> DataFrame:
+    """Add ``day``, the ``yyyyMMdd`` of an integer period; 0 where there is none."""
+    return rows.withColumn("day", F.coalesce(F.floor(F.col(period_col) / 100), F.lit(0)).cast("int"))
+
+
+def _files(spark: SparkSession, path: str):
+    """The file system that holds ``path`` and the constructor of its paths."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _plain(path: str) -> str:
+    """A path without scheme, as the catalog and the file system write it differently."""
+    return path.split(":", 1)[-1].replace("//", "/").rstrip("/") + "/"
+
+
+def write_partitions(rows: DataFrame, by: str, path: str, values: list) -> dict:
+    """Write ``rows`` with a folder for each value of ``by``, for ``values`` even without rows; the folder of each."""
+    spark = rows.sparkSession
+    rows.repartition(by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    fs, hadoop_path = _files(spark, path)
+    for value in values:
+        fs.mkdirs(hadoop_path(f"{path}/{by}={value}"))
+    return latest_partitions(spark, path, by, "", str if isinstance(rows.schema[by].dataType, T.StringType) else int)
+
+
+def mark_version(spark: SparkSession, path: str, marker: str) -> None:
+    """Put an empty file ``marker`` beside the data files of a version; readers skip names that start with ``_``."""
+    fs, hadoop_path = _files(spark, path)
+    fs.create(hadoop_path(f"{path}/{marker}"), True).close()
+
+
+def latest_partitions(spark: SparkSession, folder: str, by: str, versions: str = "/v-*", kind: type = int) -> dict:
+    """The newest folder of each partition among the complete versions below ``folder``."""
+    fs, hadoop_path = _files(spark, folder)
+    found = sorted(str(f.getPath()) for f in fs.globStatus(hadoop_path(f"{folder}{versions}/{by}=*")) or [])
+    complete = {str(f.getPath().getParent()) for f in fs.globStatus(hadoop_path(f"{folder}{versions}/_SUCCESS")) or []}
+    return {kind(p.rsplit("=", 1)[1]): p for p in found if p.rsplit("/", 1)[0] in complete}
 
 
 def latest_version(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
     """The newest ``v-*`` folder below ``folder`` that holds ``marker``, which is written last."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/v-*/{marker}")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    fs, hadoop_path = _files(spark, folder)
+    found = fs.globStatus(hadoop_path(f"{folder}/v-*/{marker}")) or []
     versions = [str(f.getPath()).removesuffix(f"/{marker}") for f in found]
     return max(versions, default=None)
 

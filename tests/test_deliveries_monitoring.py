@@ -16,7 +16,7 @@ from fleetshift.operators.trips import clean_trips, filter_pickup_window
 from fleetshift.plans import history_loads as HL
 from fleetshift.plans import jobs
 from fleetshift.sources.storage import Warehouse
-from fleetshift.sources.tables import ROUTES_SCHEMA, TRIPS_SCHEMA
+from fleetshift.sources.tables import ROUTES_SCHEMA, TRIPS_SCHEMA, read_trips
 
 
 def rows_of(df):
@@ -36,17 +36,69 @@ def deliveries(spark):
     return spark.createDataFrame(rows, TRIPS_SCHEMA)
 
 
-def test_monthly_loads_continue_and_equal_the_flows(spark, deliveries, scratch):
-    HL.load_deliveries(deliveries.where("pu_month = 3"), scratch)  # stopped after the first folder
+@pytest.fixture()
+def delivered(spark, deliveries, scratch):
+    """Writes deliveries as files, a folder each, and reads all that are there."""
+    path = os.path.join(scratch, "trips.parquet")
+
+    def write(condition):
+        deliveries.where(condition).coalesce(1).write.mode("append").partitionBy("pu_year", "pu_month").parquet(path)
+        return read_trips(spark, scratch)
+
+    return write
+
+
+def test_monthly_loads_continue_and_equal_the_flows(spark, delivered, scratch):
+    wh = Warehouse(spark, scratch, "monthly")
+    stored = lambda: rows_of(spark.table("monthly.loaded_flows").drop("pickup_month"))
+    HL.load_deliveries(wh, delivered("pu_month = 3"), f"{scratch}/loads")  # stopped after the first folder
+    trips = delivered("pu_month > 3")
     for _ in range(2):
-        folders, parts = HL.load_deliveries(deliveries, scratch)
-        report = sorted(map(tuple, HL.load_report(spark, folders, parts).collect()))
-        assert report == [(2019, 3, 3, 0, 2, 0), (2019, 4, 2, 1, 1, 1), (2019, 5, 0, 0, 0, 0)]
-        assert rows_of(H.combine_flows(parts)) == rows_of(H.hourly_flows(clean_trips(deliveries)))
-    none = HL.load_deliveries(deliveries.limit(0), scratch)
+        report = HL.load_report(spark, *HL.load_deliveries(wh, trips, f"{scratch}/loads"))
+        assert sorted(map(tuple, report.collect())) == [(2019, 3, 3, 0, 2, 0), (2019, 4, 2, 1, 1, 1), (2019, 5, 0, 0, 0, 0)]
+        assert stored() == rows_of(H.hourly_flows(clean_trips(trips)))
+    # A second file in a folder that is loaded already counts once.
+    more = delivered("pu_month = 3")
+    report = HL.load_report(spark, *HL.load_deliveries(wh, more, f"{scratch}/loads"))
+    assert sorted(map(tuple, report.collect()))[0] == (2019, 3, 6, 0, 2, 0)
+    assert stored() == rows_of(H.hourly_flows(clean_trips(more))) and sum(r.demand for r in spark.table("monthly.loaded_flows").collect()) == 8
+    none = HL.load_deliveries(wh, more.where("pu_month = 9"), f"{scratch}/loads")
     assert HL.load_report(spark, *none).count() == 0
 
 
+def test_a_stopped_load_neither_loses_nor_doubles_trips(spark, delivered, scratch, monkeypatch):
+    wh, trips = Warehouse(spark, scratch, "stopped"), delivered("true")
+    for step in ("replace_partitions", "_point"):
+        monkeypatch.setattr(Warehouse, step, lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            HL.load_deliveries(wh, trips, f"{scratch}/loads")
+        monkeypatch.undo()
+        spark.sql("DROP TABLE IF EXISTS stopped.loaded_flows")
+    monkeypatch.setattr(HL, "mark_version", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        HL.load_deliveries(wh, trips, f"{scratch}/loads")
+    monkeypatch.undo()
+    HL.load_deliveries(wh, trips, f"{scratch}/loads")
+    assert rows_of(spark.table("stopped.loaded_flows").drop("pickup_month")) == rows_of(H.hourly_flows(clean_trips(trips)))
+
+
+def test_route_hours_are_counted_once_per_folder(spark, delivered, scratch, monkeypatch):
+    total = lambda hours: {(r.route_key, r.hour_start): r.n for r in hours.groupBy("route_key", "hour_start").agg(F.sum("trips").alias("n")).collect()}
+    for condition in ("pu_month = 3", "pu_month > 3", "pu_month = 4"):
+        trips = delivered(condition)
+        found = HL.count_route_hours(trips, f"{scratch}/hours")
+        assert total(found) == total(FC.route_hours(trips))
+    monkeypatch.setattr(HL, "route_hours", lambda *a: pytest.fail("counted again"))
+    assert total(HL.count_route_hours(trips, f"{scratch}/hours")) == total(found)
+
+
+def test_routes_of_huge_zone_ids_stay_apart(spark):
+    rows = [trip(dt.datetime(2019, 3, 1, 8), (2019, 3), zone=z) for z in ("5551234", "5551234", "6661234", "161")]
+    flows = H.hourly_flows(clean_trips(spark.createDataFrame(rows, TRIPS_SCHEMA)))
+    assert sorted((r.pu_zone, r.demand) for r in flows.collect()) == [(161, 1), (5551234, 2), (6661234, 1)]
+    assert rows_of(H.combine_flows(flows)) == rows_of(flows)
+
+
 def test_registered_streams_resume(spark, deliveries, scratch):
     path = os.path.join(scratch, "trips.parquet")
     deliveries.where("pu_month = 3").coalesce(1).write.parquet(path)
@@ -55,7 +107,7 @@ def test_registered_streams_resume(spark, deliveries, scratch):
     deliveries.where("pu_month = 4").coalesce(1).write.mode("append").parquet(path)
     for _ in range(2):
         assert jobs.stream_trip_ingest(spark, scratch).count() == 5
-        assert spark.table("fleet.streamed_trips").count() == 5
+        assert jobs.warehouse(spark, scratch).read("streamed_trips").count() == 5
         counts = {r.period: r.trips for r in jobs.stream_hourly_zone_demand(spark, scratch).collect()}
         assert counts == {2019030108: 2, 2019030208: 2, 2019040509: 1}
 
@@ -83,16 +135,17 @@ def test_daily_error_equals_that_of_every_route_hour(spark):
     rng = random.Random(2)
     start = dt.datetime(2019, 5, 1)
     times = [start + dt.timedelta(hours=rng.randrange(24 * 70)) for _ in range(900)]
-    clean = clean_trips(spark.createDataFrame([trip(t, (2019, 5), zone=str(rng.randrange(3))) for t in times], TRIPS_SCHEMA)).checkpoint()
-    model = FC.fit_demand_model(spark, clean, max_iter=2)
+    clean = clean_trips(spark.createDataFrame([trip(t, (2019, 5), zone=str(rng.randrange(3))) for t in times], TRIPS_SCHEMA))
+    counted = FC.route_hours(clean).checkpoint()
+    model = FC.fit_demand_model(spark, counted, max_iter=2)
     first, last = dt.date(2019, 7, 1), dt.date(2019, 7, 3)
-    found = {r.day: r for r in FC.monitor_model(spark, model, clean, first, last).collect()}
-    means = FC.forecast_seasonal_mean(spark, clean, hours=72)
+    found = {r.day: r for r in FC.monitor_model(spark, model, counted, first, last).collect()}
+    means = FC.forecast_seasonal_mean(spark, counted, hours=72)
     for name, guesses in (("model_mae", FC.forecast_with_model(spark, model, hours=72)), ("seasonal_mae", means)):
         guess = {(r.route_key, dt.datetime(r.fcst_year, r.fcst_month, r.fcst_day, r.fcst_hour)): r.demand for r in guesses.collect()}
         actual = {}
-        for r in FC.route_trips(clean, first, last).collect():
-            actual[r.route_key, r.hour_start] = actual.get((r.route_key, r.hour_start), 0) + 1
+        for r in FC.route_trips(counted, first, last).collect():
+            actual[r.route_key, r.hour_start] = actual.get((r.route_key, r.hour_start), 0) + r.trips
         routes = [r.route_key for r in model.routes.collect()]
         for day, got in found.items():
             hours = [dt.datetime.combine(day, dt.time(h)) for h in range(24)]
@@ -106,8 +159,9 @@ def test_window_reads_only_its_month_folders(spark, deliveries, scratch):
     deliveries.coalesce(1).write.parquet(os.path.join(scratch, "trips.parquet"))
     stored = jobs.ingest_raw_trips(spark, scratch)
     assert rows_of(stored) == rows_of(clean_trips(deliveries))
-    april = filter_pickup_window(Warehouse(spark).read("clean_trips"), dt.datetime(2019, 4, 1), dt.datetime(2019, 4, 30))
+    april = filter_pickup_window(jobs.warehouse(spark, scratch).read("clean_trips"), dt.datetime(2019, 4, 1), dt.datetime(2019, 4, 30))
     assert april.count() == 1
+    assert rows_of(filter_pickup_window(clean_trips(deliveries), "1 APR 2019", "30 apr 2019")) == rows_of(april.drop("pickup_month"))
     plan = april._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_month" in plan
 
