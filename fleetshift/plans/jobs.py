@@ -23,6 +23,7 @@ from fleetshift.operators import forecast as FC
 from fleetshift.operators import scoring as S
 from fleetshift.operators import trips as T
 from fleetshift.operators.reports import deployment_schedule, deployment_summary, order_changes
+from fleetshift.plans import catalog_views as CV
 from fleetshift.plans import deploy as D
 from fleetshift.plans import history_loads as HL
 from fleetshift.sources.files import export_csv, parquet_file_summary as file_summary
@@ -115,20 +116,12 @@ def trips_in_window(spark: SparkSession, root: str, start: str = "1 JAN 2017", e
 
 
 def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_trips(spark, root)
-    clean = T.clean_trips(raw)
-    parts = [
-        ("raw_trips", raw),
-        ("clean_trips", clean),
-        ("zone_distances", R.zone_distances(clean)),
-    ]
-    out = None
-    for name, df in parts:
-        c = df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("dataset"), "row_count"
-        )
-        out = c if out is None else out.unionByName(c)
-    return out
+    """Rows of the raw trips, the clean trips and the zone distances, all counted in one pass over the trips."""
+    groups = [K.text_group_key(zone).alias(zone) for zone in ("pu_zone", "do_zone")]
+    counted = read_trips(spark, root).groupBy(*groups).agg(F.count(F.lit(1)).alias("raw"), F.count_if(T.is_clean()).alias("clean"))
+    totals = counted.agg(F.sum("raw").alias("raw_trips"), F.sum("clean").alias("clean_trips"), F.count_if(F.col("clean") > 0).alias("zone_distances"))
+    rows = [F.struct(F.lit(name).alias("dataset"), F.coalesce(name, F.lit(0)).cast("long").alias("row_count")) for name in totals.columns]
+    return totals.select(F.inline(F.array(*rows)))
 
 
 def preview_trips(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -152,6 +145,11 @@ def route_durations(spark: SparkSession, root: str) -> DataFrame:
     return R.route_durations(_clean(spark, root))
 
 
+def repair_uploaded_routes(spark: SparkSession, root: str) -> DataFrame:
+    """One trusted row per uploaded zone pair, measured from trips where there are any, stored for planning."""
+    return warehouse(spark, root).write(R.repair_routes(read_table(spark, root, "route_uploads"), _clean(spark, root)), "repaired_routes")
+
+
 def load_uploaded_routes(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded route statistics registered as a table under their declared schema."""
     return warehouse(spark, root).register_typed("route_uploads", table_path(root, "route_uploads"), ROUTES_SCHEMA)
@@ -494,6 +492,12 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def publish_catalog_views(spark: SparkSession, root: str, database: str = "fleet_views") -> DataFrame:
+    """Create or replace twelve lasting views over the input tables in ``database``; list them with their row counts."""
+    published = CV.publish(Warehouse(spark, database=database), {name: table_path(root, name) for name in CV.TABLES})
+    return CV.count_rows(spark, published)
+
+
 def approx_route_distance_median(spark: SparkSession, root: str) -> DataFrame:
     """Median distance per route from a quantile sketch (rank error at most 1/1000 of the route's trips)."""
     trips = T.with_guarded_keys(_clean(spark, root))

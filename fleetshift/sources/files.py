@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pa_fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +44,12 @@ def export_to_parquet(df: DataFrame, path: str, codec: str = "gzip", partition_b
 
 
 def parquet_file_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Rows, columns and bytes of every data file of a Parquet dataset.
+    """Rows, columns and bytes of every data file of a Parquet dataset, each from the file's own footer.
 
-    Rows are counted by the file each row came from (the hidden ``_metadata``
-    column), so the check runs in parallel over the whole dataset.
+    Tasks read the footers only.  Where the storage is one that just Spark can open, Spark reads the files one
+    after another for their columns and counts their rows together.
     """
-    read = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
-    # The listing also has files without rows. Only names and sizes are read here, not the contents.
+    # Only names and sizes are read here, not the contents.
     listed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -52,16 +57,37 @@ def parquet_file_summary(spark: SparkSession, path: str) -> DataFrame:
         .load(path)
         .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
     )
-    # Folder values are not stored in the files, so count the columns of the files alone.
-    columns = len(spark.read.option("recursiveFileLookup", "true").parquet(path).columns)
-    return listed.join(read, "path", "left").select(
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.lit(columns).cast("int").alias("columns"),
-        "bytes",
+    first = listed.first()
+    if first is None or _opens(first.path):
+        found = listed.mapInPandas(_read_footers, "path string, bytes long, rows long, columns int")
+    else:
+        columns = [(r.path, len(spark.read.parquet(r.path).columns)) for r in listed.toLocalIterator()]
+        rows = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+        found = listed.join(spark.createDataFrame(columns, "path string, columns int"), "path").join(rows, "path", "left")
+    return found.select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "columns", "bytes"
     )
 
 
+def _opens(path: str) -> bool:
+    """Whether Arrow can read files of this storage."""
+    try:
+        files, name = pa_fs.FileSystem.from_uri(path)
+        return files.get_file_info(name).is_file
+    except (pa.ArrowInvalid, OSError):
+        return False
+
+
+def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        footers = []
+        for path in batch["path"]:
+            files, name = pa_fs.FileSystem.from_uri(path)
+            with pq.ParquetFile(name, filesystem=files) as file:
+                footers.append((file.metadata.num_rows, len(file.schema_arrow)))
+        yield batch.assign(rows=[n for n, _ in footers], columns=[n for _, n in footers])
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,

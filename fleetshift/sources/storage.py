@@ -91,6 +91,11 @@ class Warehouse:
         if partitioned:
             self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
 
+    def has_folders(self, path: str) -> bool:
+        """Whether files lie in ``column=value`` folders below ``path``."""
+        fs, hadoop_path = _files(self.spark, path)
+        return bool(fs.globStatus(hadoop_path(f"{path}/*=*")))
+
     def _is_partitioned(self, name: str) -> bool:
         return any(c.isPartition for c in self.spark.catalog.listColumns(self.qualified(name)))
 
