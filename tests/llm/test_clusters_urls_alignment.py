@@ -83,7 +83,7 @@ def test_embedding_clusters_add_up(spark, data_root):
 URLS = [
     "https://A.Example.ORG/es/1", "http://example.org/en/12?x", "http://example.org/en/2#y", "http://x.com/de/", "http://com/fr/", "http://telecom/fr/",
     "http://a.net", "http://a.net?b/c", "x://y://z/p", "no url", "", None, "http://Ä.Com/de/ß?q#f", "http://a.org", "http://a.org:80/es/", "h\nttp://a.com\n/fr/",
-]
+]
 
 
 def plain_verdict(url):
@@ -174,7 +174,7 @@ def plain_alignment(texts, tokenizers):
 ODD_TEXTS = [
     "two  spaces \n\n and\tlines;\r\n  x ", " starts with one", "\nstarts with a line", "a▁b", "café ① ﬁ 日本語の文 é", "<|endoftext|> <s> </s>", "\x1f.\x1f it's",
     "\x00", " ", "\u3000wide\u3000", "\xa0\xa0x\u2028y \x85", "for(;;);\r\n{\r\n}", "x" * 3_000, "🙂🙂 👩‍👩‍👧", "end\t\n", "tab\t tab\n\tz",
-]
+]
 
 
 @pytest.mark.parametrize("held", [4_000_000, 1_000])
