@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from fleetshift.operators import own_model
 from fleetshift.operators import routes as R
 from fleetshift.operators.balance import forecast_flows
-
 from fleetshift.operators.trips import clean_trips, with_guarded_keys
 from fleetshift.plans import catalog_views, jobs
 from fleetshift.sources.files import export_csv, export_to_parquet, parquet_file_summary
