@@ -1,11 +1,13 @@
 """Language-model scores from a log-bilinear neural model with exactly normalised probabilities.
 
 The model predicts a token from the two before it: their vectors, each scaled for its place, add up to a
-prediction that is compared with every output vector. Training is noise-contrastive estimation in numpy over
-all training texts. A hash deals the texts into parts of a fixed number of tokens, whatever the files and the
-cluster look like. In each round every part goes on from the same weights, and Spark averages them for the next
-round. As the score is a sum of
-one part for each context word, the normaliser of every pair of context words comes from one matrix product.
+prediction that is compared with every output vector. As the score is a sum of one part for each context word,
+the normaliser of every pair of context words comes from one matrix product.
+
+Texts are split into words once and stored as word numbers, from which the model is trained and then applied.
+Training is noise-contrastive estimation in numpy over all training texts. A hash deals the texts into parts of
+a fixed number of tokens, whatever the files and the cluster look like. In each round every part goes on from
+the same weights, and Spark averages them for the next round.
 
 The model knows the most frequent words. All others share one class, within which a word's probability follows
 its count in the training texts. Counts of all words are kept: frequent ones travel to the tasks, the others
@@ -19,58 +21,67 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetshift.llm.words import WordMemo, count_words, text_function, text_slices
+from fleetshift.llm.words import WordMemo, count_words, text_function
 
 END, RARE = 0, 1  # token numbers; END also stands before a text
+END_WORD = b"\n"  # stands for the end of a text among its words, which hold no white space
 BATCH, NOISE = 4_096, 32  # tokens trained together, and the noise words they are told from
 SLICE = 64 * BATCH  # tokens that are shuffled together
 MOST_TASKS = 10_000  # further parts share tasks
+STORED = np.dtype("<u4")  # how word numbers are stored
 
 
 @dataclass
 class LogBilinear:
-    """Context vectors `context`, output vectors `output`, scales `near` and `far` of the places, and `bias`."""
+    """Context vectors `context`, output vectors `output`, `bias`, and scales `near` and `far` of the places."""
 
     weights: np.ndarray
     words: int
     width: int
 
     def __post_init__(self):
-        table = self.weights[: self.words * (2 * self.width + 1)].reshape(self.words, -1)
-        self.context, self.output, self.bias = table[:, : self.width], table[:, self.width : -1], table[:, -1]
-        self.near, self.far = self.weights[table.size :].reshape(2, self.width)
+        vectors = self.words * self.width
+        context, output, self.bias, self.near, self.far = np.split(self.weights, np.cumsum([vectors, vectors, self.words, self.width]))
+        self.context, self.output = context.reshape(-1, self.width), output.reshape(-1, self.width)
 
     @classmethod
     def start(cls, shares: np.ndarray, width: int) -> LogBilinear:
-        rng = np.random.default_rng(0)
-        table = rng.normal(0, 0.1, (len(shares), 2 * width + 1))
-        table[:, -1] = np.log(shares)
-        return cls(np.concatenate([table.ravel(), np.ones(width), np.full(width, 0.5)]), len(shares), width)
+        vectors = np.random.default_rng(0).normal(0, 0.1, 2 * len(shares) * width)
+        return cls(np.concatenate([vectors, np.log(shares), np.ones(width), np.full(width, 0.5)]), len(shares), width)
 
     def train(self, tokens: np.ndarray, shares: np.ndarray, memory: LogBilinear, rng: np.random.Generator, rate: float) -> None:
-        """One pass over rows of (word before last, last word, word), telling words from words drawn by `shares`."""
+        """One pass over columns of (word before last, last word, word), telling words from words drawn by `shares`.
+
+        Sums over a batch are in single precision, the weights in double.
+        """
         size, width = self.words, self.width
-        add = lambda at, by: np.bincount((at[:, None] * width + np.arange(width)).ravel(), by.ravel(), size * width).reshape(size, width)
-        for i in range(0, len(tokens), BATCH):
-            far, near, word = tokens[i : i + BATCH].T
+        places, odds = np.arange(width), np.log(NOISE * shares)
+        step = LogBilinear(np.zeros_like(self.weights), size, width)
+
+        def add(at: np.ndarray, by: np.ndarray) -> np.ndarray:
+            return np.bincount((at[:, None] * width + places).ravel(), by.ravel(), size * width).reshape(size, width)
+
+        for i in range(0, tokens.shape[1], BATCH):
+            far, near, word = tokens[:, i : i + BATCH].astype(np.intp)
             noise = rng.choice(size, NOISE, p=shares)
-            guess = self.context[near] * self.near + self.context[far] * self.far
-            real = np.einsum("ij,ij->i", guess, self.output[word]) + self.bias[word] - np.log(NOISE * shares[word])
-            drawn = guess @ self.output[noise].T + self.bias[noise] - np.log(NOISE * shares[noise])
-            miss = 1 / (1 + np.exp(np.clip(real, -30, 30)))
-            false = -1 / (1 + np.exp(np.clip(-drawn, -30, 30)))
-            pull = miss[:, None] * self.output[word] + false @ self.output[noise]
-            step = LogBilinear(np.zeros_like(self.weights), size, width)
+            context, output, offset = (x.astype(np.float32) for x in (self.context, self.output, self.bias - odds))
+            by_near, by_far = self.near.astype(np.float32), self.far.astype(np.float32)
+            last, before, target, others = context.take(near, 0), context.take(far, 0), output.take(word, 0), output[noise]
+            guess = last * by_near + before * by_far
+            # 1 / (1 + exp(x)) is (1 - tanh(x / 2)) / 2
+            miss = 0.5 - 0.5 * np.tanh(0.5 * (np.einsum("ij,ij->i", guess, target) + offset[word]))
+            false = -0.5 - 0.5 * np.tanh(0.5 * (guess @ others.T + offset[noise]))
+            pull = miss[:, None] * target + false @ others
             step.output[:] = add(word, miss[:, None] * guess)
             np.add.at(step.output, noise, false.T @ guess)
             step.bias[:] = np.bincount(word, miss, size) + np.bincount(noise, false.sum(0), size)
-            step.context[:] = add(near, pull * self.near) + add(far, pull * self.far)
-            step.near[:] = (pull * self.context[near]).sum(0)
-            step.far[:] = (pull * self.context[far]).sum(0)
+            step.context[:] = add(near, pull * by_near) + add(far, pull * by_far)
+            step.near[:], step.far[:] = np.einsum("ij,ij->j", pull, last), np.einsum("ij,ij->j", pull, before)
             memory.weights += step.weights**2
             self.weights += rate * step.weights / np.sqrt(memory.weights + 1)
 
@@ -83,40 +94,12 @@ class LogBilinear:
         return near.astype(np.float32), far.astype(np.float32), total.astype(np.float32)
 
 
-def _rows(n: np.ndarray) -> np.ndarray:
-    """Rows of (word before last, last word, word) for every word of a text and its end."""
-    whole = np.concatenate([[END, END], n, [END]])
-    return np.column_stack([whole[:-2], whole[1:-1], whole[2:]])
-
-
-def number_texts(texts: DataFrame, text: str, known: list[str], parts: int) -> DataFrame:
-    """Stored `part` and word `numbers` of every text, each part in one task and in an order of its own.
-
-    All columns of `texts` are hashed for the part and the order, so equal texts of different rows spread.
-    """
-    sent = texts.sparkSession.sparkContext.broadcast({w.encode(): i for i, w in enumerate(known, start=2)})
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = sent.value
-        memo = WordMemo(lambda words: (np.array([index.get(w, RARE) for w in words], np.int32),))
-        for batch in batches:
-            at = 0
-            for some in text_slices(batch.column(2).to_pylist()):
-                if not some:
-                    continue
-                words = [t.encode().lower().split() for t in some]
-                rows = memo.rows([w for ws in words for w in ws])
-                numbers = memo.columns[0][rows] if len(rows) else rows
-                ends = np.cumsum([0, *map(len, words)])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers, pa.int32()))
-                yield pa.RecordBatch.from_arrays([*(c.slice(at, len(some)) for c in batch.columns[:2]), lists], ["part", "place", "numbers"])
-                at += len(some)
-
-    place = F.xxhash64(*texts.columns)
-    dealt = texts.select(F.pmod(place, F.lit(parts)).cast("int").alias("part"), F.xxhash64(place).alias("place"), F.col(text).alias("text"))
-    tasks = min(parts, MOST_TASKS)
-    numbered = dealt.mapInArrow(number, "part int, place long, numbers array<int>").repartitionById(tasks, F.col("part") % tasks)
-    return numbered.sortWithinPartitions("part", "place").select("part", "numbers").checkpoint()
+def _with_context(stream: np.ndarray) -> np.ndarray:
+    """Columns of (word before last, last word, word) for texts in a row, each with END as its last number."""
+    far, near = np.full_like(stream, END), np.full_like(stream, END)
+    near[1:], far[2:] = stream[:-1], stream[:-2]
+    far[near == END] = END  # a text's first word does not see the text before it
+    return np.stack([far, near, stream])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -125,22 +108,25 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
     for batch in batches:
         for own, numbers in zip(batch.column(0).to_pylist(), batch.column(1)):
             if held and (own != part or size >= SLICE):
-                yield part, np.concatenate(held)
+                yield part, _with_context(np.concatenate(held))
                 held, size = [], 0
             part = own
-            held.append(_rows(numbers.values.to_numpy(zero_copy_only=False)))
+            held.append(np.frombuffer(numbers.as_buffer(), STORED))
             size += len(held[-1])
     if held:
-        yield part, np.concatenate(held)
+        yield part, _with_context(np.concatenate(held))
 
 
-def fit_log_bilinear(
-    texts: DataFrame, text: str, known: list[str], shares: np.ndarray, width: int, rate: float, parts: int = 1, rounds: int = 3
-) -> LogBilinear:
-    """Train on every row of `texts` in each round; `known` are the words numbered from 2, `shares` the tokens' shares."""
+def fit_log_bilinear(texts: DataFrame, shares: np.ndarray, width: int, rate: float, parts: int = 1, rounds: int = 3) -> LogBilinear:
+    """Train on every row of `texts` in each round.
+
+    `texts` has a hash `place`, which deals the rows into parts and orders them, and the word `numbers` of each
+    text; `shares` are the tokens' shares by number.
+    """
     model = LogBilinear.start(shares, width)
-    numbered = number_texts(texts, text, known, parts)
-    size = len(model.weights)
+    size, tasks = len(model.weights), min(parts, MOST_TASKS)
+    dealt = texts.select(F.pmod("place", F.lit(parts)).cast("int").alias("part"), F.xxhash64("place").alias("place"), "numbers")
+    ordered = dealt.repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part", "place").select("part", "numbers").checkpoint()
     state = np.stack([model.weights, np.zeros(size)])  # the weights and the sums of their squared steps
     for turn in range(rounds):
         sent = texts.sparkSession.sparkContext.broadcast(state)
@@ -153,14 +139,15 @@ def fit_log_bilinear(
                         total += trained * np.stack([model.weights, memory.weights])
                     model, memory = (LogBilinear(x.copy(), len(shares), width) for x in sent.value)
                     rng, part, trained = np.random.default_rng([turn, own]), own, 0
-                model.train(tokens[rng.permutation(len(tokens))], shares, memory, rng, rate)
-                trained, seen = trained + len(tokens), seen + len(tokens)
+                count = tokens.shape[1]
+                model.train(tokens[:, rng.permutation(count)], shares, memory, rng, rate)
+                trained, seen = trained + count, seen + count
             if seen:
                 total += trained * np.stack([model.weights, memory.weights])
                 place = np.arange(2 * size, dtype=np.int32)
                 yield pa.RecordBatch.from_pydict({"place": place, "total": total.ravel(), "seen": np.full(2 * size, float(seen))})
 
-        trained = numbered.mapInArrow(train, "place int, total double, seen double")
+        trained = ordered.mapInArrow(train, "place int, total double, seen double")
         means = trained.groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean")).toPandas()
         if means.empty:
             break
@@ -168,72 +155,124 @@ def fit_log_bilinear(
     return LogBilinear(state[0].copy(), len(shares), width)
 
 
+def most_frequent(counts: DataFrame, most: int) -> list[tuple[str, int]]:
+    """Words with their counts, frequent ones first: all that reach some least count, chosen so that they are `most` at most.
+
+    Words are first counted by the size of their count, so that no others come to the driver.
+    """
+    step = F.floor(8 * F.log2("n"))
+    least, held = None, 0
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        held += r["count"]
+        if held > most:
+            break
+        least = r.step
+    if least is None:
+        return []
+    return sorted(((r.word, r.n) for r in counts.where(step >= least).collect()), key=lambda x: (-x[1], x[0]))
+
+
+def number_words(text: Column, spark, index: dict[bytes, tuple[int, int]]) -> Column:
+    """The word numbers of each text and what its words' counts say, by `index` from a word to its number and count.
+
+    `others` are the words that `index` lacks.
+    """
+    sent = spark.sparkContext.broadcast(index)
+
+    def prepare():
+        index = sent.value
+
+        def look_up(found: list[bytes]) -> tuple[np.ndarray, ...]:
+            number, n = np.array([index.get(w, (RARE, -1)) for w in found], np.int64).T
+            return number.astype(STORED), n, np.log10(np.maximum(n, 0) + 1), np.fromiter(found, object, len(found))
+
+        memo = WordMemo(look_up)
+
+        def measure(texts: list[str]) -> dict:
+            words = [[*t.encode().lower().split(), END_WORD] for t in texts]
+            if not words:
+                return {k: [] for k in ("numbers", "n_tokens", "n_known", "logs", "rare_logs", "n_rare", "others")}
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            ends = np.cumsum(sizes)
+            rows = memo.rows([w for ws in words for w in ws])
+            number, n, logs = (c.take(rows) for c in memo.columns[:3])
+            rare, new = number == RARE, np.flatnonzero(n < 0)
+            total = lambda x: np.add.reduceat(x, ends - sizes)
+            cuts = np.searchsorted(new, ends).tolist()
+            names = memo.columns[3][rows[new]].tolist()
+            data, width = number.tobytes(), STORED.itemsize
+            return {
+                "numbers": [data[(b - a) * width : b * width] for a, b in zip(sizes.tolist(), ends.tolist())],
+                "n_tokens": sizes,
+                "n_known": total((n > 0).astype(np.int64)),
+                "logs": total(logs),
+                "rare_logs": total(logs * rare),
+                "n_rare": total(rare.astype(np.int64)),
+                "others": [[{"word": w.decode(), "times": k} for w, k in Counter(names[a:b]).items()] for a, b in zip([0, *cuts], cuts)],
+            }
+
+        return measure
+
+    returns = "numbers binary, n_tokens long, n_known long, logs double, rare_logs double, n_rare long, others array<struct<word:string,times:long>>"
+    return text_function(returns, prepare)(text)
+
+
+def log_probability(numbers: Column, spark, model: LogBilinear) -> Column:
+    """The natural logarithm of the model's probability of each text, given by its word numbers."""
+    sent = spark.sparkContext.broadcast(model.tables())
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        near, far, normaliser = sent.value
+        for batch in batches:
+            logs = np.zeros(len(batch))
+            for i, text in enumerate(batch):
+                a, b, c = _with_context(np.frombuffer(text, STORED))
+                logs[i] = (near[b, c] + far[a, c] - normaliser[b, a]).sum(dtype=np.float64)
+            yield pd.Series(logs)
+
+    return score(numbers)
+
+
 def score_texts(
-    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", words: int = 1_000, frequent: int = 100_000, width: int = 16, rate: float = 0.1, part_tokens: int = 1_000_000
+    docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", words: int = 1_000, frequent: int = 100_000, width: int = 16, rate: float = 0.1, part_tokens: int = 1_000_000
 ) -> DataFrame:
-    """Score every text of `docs` by a model of the texts of `training`; a null text has its end only.
+    """Score every text of `docs` by a model of those for which `learn` holds; a null text has its end only.
 
-    Returns `key` (told apart by it), `n_tokens` and `n_known` (tokens that occur in training), `train_tokens`,
-    `base_score` (log10 probability by counts plus one) and `score` (log10 probability by the model). Words are
-    runs without ASCII white space, A-Z in lower case, and each text ends with a token of its own. `words` is
-    the size of the model's own vocabulary, `frequent` that of the counts that travel to the tasks, and
-    `part_tokens` that of the parts that are trained on side by side.
+    Returns a row for each row of `docs`, also where keys repeat or are null: `key`, `n_tokens` and `n_known`
+    (tokens that occur in training), `train_tokens`, `base_score` (log10 probability by counts plus one) and
+    `score` (log10 probability by the model). Words are runs without ASCII white space, A-Z in lower case, and
+    each text ends with a token of its own. `words` is the size of the model's own vocabulary, `frequent` the
+    most counts that travel to the tasks, and `part_tokens` the size of the parts that are trained on side by side.
     """
     spark = docs.sparkSession
-    counts = count_words(training, text, lower=True).checkpoint()
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    training = rows.where("learn")
+    counts = count_words(training, "text", lower=True).checkpoint()
     ends = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = [(r.word, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(frequent).collect()]
+    head = most_frequent(counts, frequent)
     known = head[: words - 2]
     rare, kinds = total - sum(n for _, n in known), distinct - len(known)
     tokens, types = total + ends, distinct + (ends > 0)
     shares = np.array([ends, rare, *(n for _, n in known)], float) + 1
-    own = training.select(*dict.fromkeys(c for c in (key, text) if c in training.columns))
+    index = {w.encode(): (i if i < words else RARE, n) for i, (w, n) in enumerate(head, start=2)} | {END_WORD: (END, ends)}
+    numbered = rows.select(
+        F.monotonically_increasing_id().alias("row"),
+        "key",
+        "learn",
+        F.xxhash64("key", "text").alias("place"),  # equal texts of different keys spread
+        number_words(F.col("text"), spark, index).alias("s"),
+    )
+    first = numbered.select("row", "key", "learn", "place", "s.*").checkpoint()
     parts = max(1, -(-tokens // part_tokens))
-    model = fit_log_bilinear(own, text, [w for w, _ in known], shares / shares.sum(), width, rate, parts)
-    index = {w.encode(): (i if i < words else RARE, n) for i, (w, n) in enumerate(head, start=2)}
-    sent = spark.sparkContext.broadcast((model.tables(), index))
-    end_count = np.log10(ends + 1)
-
-    def prepare():
-        (near, far, normaliser), index = sent.value
-        absent = (RARE, 0)
-
-        def look_up(found: list[bytes]) -> tuple[np.ndarray, ...]:
-            pairs = np.array([index.get(w, absent) for w in found], np.int64).reshape(-1, 2)
-            return pairs[:, 0], pairs[:, 1], np.fromiter(found, object, len(found))
-
-        memo = WordMemo(look_up)
-
-        def score(texts: list[str]) -> dict:
-            out: dict[str, list] = {k: [] for k in ("n_tokens", "n_known", "logs", "rare_logs", "n_rare", "model", "others")}
-            words = [t.encode().lower().split() for t in texts]
-            rows = memo.rows([w for ws in words for w in ws])
-            at = 0
-            for ws in words:
-                own = rows[at : at + len(ws)]
-                at += len(ws)
-                number, n, name = (c[own] for c in memo.columns) if len(own) else (np.zeros(0, np.int64),) * 3
-                a, b, c = _rows(number).T
-                logs = np.log10(n + 1)
-                out["n_tokens"].append(len(ws) + 1)
-                out["n_known"].append(int((n > 0).sum()) + (ends > 0))
-                out["logs"].append(float(logs.sum() + end_count))
-                out["rare_logs"].append(float(logs[number == RARE].sum()))
-                out["n_rare"].append(int((number == RARE).sum()))
-                out["model"].append(float((near[b, c] + far[a, c] - normaliser[b, a]).sum(dtype=np.float64) / np.log(10)))
-                out["others"].append([{"word": w.decode(), "times": k} for w, k in Counter(name[n == 0].tolist()).items()])
-            return out
-
-        return score
-
-    returns = "n_tokens long, n_known long, logs double, rare_logs double, n_rare long, model double, others array<struct<word:string,times:long>>"
-    first = docs.select(key, text_function(returns, prepare)(F.col(text)).alias("s")).select(key, "s.*").checkpoint()
-    asked = first.select(key, F.inline("others"))
-    joined = asked.join(counts, "word").groupBy(key).agg(F.sum("times").alias("_times"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("_logs"))
-    more, times = F.coalesce("_logs", F.lit(0.0)), F.coalesce("_times", F.lit(0))
-    return first.join(joined, key, "left").select(
-        key,
+    model = fit_log_bilinear(first.where("learn"), shares / shares.sum(), width, rate, parts)
+    asked = first.select("row", F.inline("others"))
+    found = asked.join(counts, "word").groupBy("row").agg(F.sum("times").alias("times"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more"))
+    scored = first.drop("others", "place", "learn").withColumn("model", log_probability(F.col("numbers"), spark, model) / float(np.log(10))).drop("numbers")
+    more, times = F.coalesce("more", F.lit(0.0)), F.coalesce("times", F.lit(0))
+    return scored.join(found, "row", "left").select(
+        F.col("key").alias(key),
         "n_tokens",
         (F.col("n_known") + times).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

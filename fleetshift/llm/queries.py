@@ -107,7 +107,7 @@ def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFra
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document by word counts and by a neural model, learnt outside a held-out seventh."""
     docs, held_out = read(spark, root, "documents"), in_fold("doc_id", 7, 2)
-    scored = language_model.score_texts(docs, docs.where(~held_out))
+    scored = language_model.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

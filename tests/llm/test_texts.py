@@ -110,8 +110,9 @@ def test_toxicity_on_unseen_texts(spark, docs):
 
 
 def test_language_model_counts_and_probabilities(spark, docs, empty):
-    train = docs.where("doc_id % 7 != 2")
-    scored = {r.doc_id: r for r in language_model.score_texts(docs, train, words=12, frequent=20, width=4).collect()}
+    learn = F.col("doc_id") % 7 != 2
+    train = docs.where(learn)
+    scored = {r.doc_id: r for r in language_model.score_texts(docs, learn, words=12, frequent=20, width=4).collect()}
     words = lambda t: (t or "").encode().lower().split()
     counts = Counter(w for r in train.collect() for w in [*words(r.text), "end"])
     total = sum(counts.values())
@@ -124,12 +125,35 @@ def test_language_model_counts_and_probabilities(spark, docs, empty):
     near, far, normaliser = model.tables()
     chances = language_model.np.exp(near[:, None] + far[None] - normaliser[..., None])
     assert chances.sum(-1) == pytest.approx(1, abs=1e-4)
-    assert language_model.score_texts(empty, empty).count() == 0
+    assert language_model.score_texts(empty, F.lit(True)).count() == 0
+
+
+def test_language_model_scores_each_row_once(spark):
+    texts = [(1, "a b b c"), (1, "a b b c"), (1, "d"), (None, "b e"), (None, None), (2, "z z a")]  # the last is not learnt from
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    for frequent in (3, 100):  # rarer words are joined, and must not meet rows of the same key
+        scored = language_model.score_texts(rows, F.col("doc_id").isNull() | (F.col("doc_id") != 2), words=4, frequent=frequent, width=2)
+        found = sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens) for r in scored.collect())
+        assert found == [(0, 1, 1, 16), (0, 3, 3, 16), (1, 2, 2, 16), (1, 5, 5, 16), (1, 5, 5, 16), (2, 4, 2, 16)]
+
+
+def test_language_model_learns_what_follows(spark):
+    said = ["red apple sweet pear", "old stone cold iron", "sweet pear red apple", "cold iron old stone"]
+    rows = spark.createDataFrame([(i, " ".join(said[(i * k) % 4] for k in (1, 2, 3))) for i in range(400)], "doc_id long, text string")
+    asked = rows.union(spark.createDataFrame([(1_000, "red apple sweet pear"), (1_001, "apple red pear sweet")], rows.schema))
+    scores = {r.doc_id: r.score for r in language_model.score_texts(asked, F.col("doc_id") < 1_000).where("doc_id >= 1000").collect()}
+    assert scores[1_000] > scores[1_001] + 1
+
+
+def test_frequent_words_are_bounded(spark):
+    counts = spark.createDataFrame([("a", 90), ("b", 40), ("c", 40), ("d", 3), ("e", 1)], "word string, n long")
+    assert [language_model.most_frequent(counts, k) for k in (0, 2, 3)] == [[], [("a", 90)], [("a", 90), ("b", 40), ("c", 40)]]
+    assert len(language_model.most_frequent(counts, 9)) == 5
 
 
 def test_language_model_does_not_depend_on_the_layout(spark, docs):
     def scores(rows, **more):
-        return {r.doc_id: r.score for r in language_model.score_texts(docs, rows, words=30, width=4, **more).collect()}
+        return {r.doc_id: r.score for r in language_model.score_texts(rows, F.lit(True), words=30, width=4, **more).collect()}
 
     few, many = scores(docs.coalesce(1), part_tokens=9_000), scores(docs.repartition(13), part_tokens=9_000)
     assert few == pytest.approx(many, rel=1e-5)
