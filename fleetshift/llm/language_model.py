@@ -25,15 +25,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetshift.llm.words import WordMemo, count_words, text_function
+from fleetshift.llm.words import WordMemo, count_words, text_slices
 
 END, RARE = 0, 1  # token numbers; END also stands before a text
 END_WORD = b"\n"  # stands for the end of a text among its words, which hold no white space
 BATCH, NOISE = 4_096, 32  # tokens trained together, and the noise words they are told from
 SLICE = 64 * BATCH  # tokens that are shuffled together
 MOST_TASKS = 10_000  # further parts share tasks
-STORED = np.dtype("<u4")  # how word numbers are stored
+STORED = np.dtype("<u2")  # how word numbers are stored
 
 
 @dataclass
@@ -172,49 +173,58 @@ def most_frequent(counts: DataFrame, most: int) -> list[tuple[str, int]]:
     return sorted(((r.word, r.n) for r in counts.where(step >= least).collect()), key=lambda x: (-x[1], x[0]))
 
 
-def number_words(text: Column, spark, index: dict[bytes, tuple[int, int]]) -> Column:
-    """The word numbers of each text and what its words' counts say, by `index` from a word to its number and count.
+def number_words(rows: DataFrame, text: str, index: dict[bytes, tuple[int, int]]) -> DataFrame:
+    """Replace `text` by the numbers of its words and by what their counts say; `index` gives a word's number and count.
 
-    `others` are the words that `index` lacks.
+    `others` are the words that `index` lacks. Results leave a task a slice of texts at a time.
     """
-    sent = spark.sparkContext.broadcast(index)
+    sent = rows.sparkSession.sparkContext.broadcast(index)
+    kept = [c for c in rows.columns if c != text]
+    adds = "numbers binary, n_tokens long, n_known long, logs double, rare_logs double, n_rare long, others array<struct<word:string,times:long>>"
+    returns = StructType([rows.schema[c] for c in kept] + StructType.fromDDL(adds).fields)
 
-    def prepare():
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = sent.value
 
         def look_up(found: list[bytes]) -> tuple[np.ndarray, ...]:
             number, n = np.array([index.get(w, (RARE, -1)) for w in found], np.int64).T
             return number.astype(STORED), n, np.log10(np.maximum(n, 0) + 1), np.fromiter(found, object, len(found))
 
-        memo = WordMemo(look_up)
+        memo = WordMemo(look_up, 150_000)
 
-        def measure(texts: list[str]) -> dict:
+        def measure(texts: list[str]) -> list[pa.Array]:
             words = [[*t.encode().lower().split(), END_WORD] for t in texts]
-            if not words:
-                return {k: [] for k in ("numbers", "n_tokens", "n_known", "logs", "rare_logs", "n_rare", "others")}
             sizes = np.fromiter(map(len, words), np.int64, len(words))
             ends = np.cumsum(sizes)
-            rows = memo.rows([w for ws in words for w in ws])
-            number, n, logs = (c.take(rows) for c in memo.columns[:3])
+            own = memo.rows([w for ws in words for w in ws])
+            number, n, logs = (c.take(own) for c in memo.columns[:3])
             rare, new = number == RARE, np.flatnonzero(n < 0)
-            total = lambda x: np.add.reduceat(x, ends - sizes)
-            cuts = np.searchsorted(new, ends).tolist()
-            names = memo.columns[3][rows[new]].tolist()
+            names, cuts = memo.columns[3][own[new]].tolist(), np.searchsorted(new, ends).tolist()
+            others = [Counter(names[a:b]) for a, b in zip([0, *cuts], cuts)]
+            word = pa.array([w.decode() for c in others for w in c], pa.string())
+            times = pa.array([k for c in others for k in c.values()], pa.int64())
             data, width = number.tobytes(), STORED.itemsize
-            return {
-                "numbers": [data[(b - a) * width : b * width] for a, b in zip(sizes.tolist(), ends.tolist())],
-                "n_tokens": sizes,
-                "n_known": total((n > 0).astype(np.int64)),
-                "logs": total(logs),
-                "rare_logs": total(logs * rare),
-                "n_rare": total(rare.astype(np.int64)),
-                "others": [[{"word": w.decode(), "times": k} for w, k in Counter(names[a:b]).items()] for a, b in zip([0, *cuts], cuts)],
-            }
+            total = lambda x: pa.array(np.add.reduceat(x, ends - sizes))
+            return [
+                pa.array([data[(b - a) * width : b * width] for a, b in zip(sizes.tolist(), ends.tolist())], pa.binary()),
+                pa.array(sizes),
+                total((n > 0).astype(np.int64)),
+                total(logs),
+                total(logs * rare),
+                total(rare.astype(np.int64)),
+                pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *map(len, others)]), pa.int32()), pa.StructArray.from_arrays([word, times], ["word", "times"])
+                ),
+            ]
 
-        return measure
+        for batch in batches:
+            at, columns = 0, [batch.column(c) for c in kept]
+            for texts in text_slices(x.as_py() for x in batch.column(text)):
+                if texts:
+                    yield pa.RecordBatch.from_arrays([*(c.slice(at, len(texts)) for c in columns), *measure(texts)], returns.names)
+                    at += len(texts)
 
-    returns = "numbers binary, n_tokens long, n_known long, logs double, rare_logs double, n_rare long, others array<struct<word:string,times:long>>"
-    return text_function(returns, prepare)(text)
+    return rows.mapInArrow(number, returns)
 
 
 def log_probability(numbers: Column, spark, model: LogBilinear) -> Column:
@@ -242,8 +252,8 @@ def score_texts(
     Returns a row for each row of `docs`, also where keys repeat or are null: `key`, `n_tokens` and `n_known`
     (tokens that occur in training), `train_tokens`, `base_score` (log10 probability by counts plus one) and
     `score` (log10 probability by the model). Words are runs without ASCII white space, A-Z in lower case, and
-    each text ends with a token of its own. `words` is the size of the model's own vocabulary, `frequent` the
-    most counts that travel to the tasks, and `part_tokens` the size of the parts that are trained on side by side.
+    each text ends with a token of its own. `words` is the size of the model's own vocabulary (65,536 at most),
+    `frequent` the most counts that travel to the tasks, and `part_tokens` the size of the parts that are trained on side by side.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -257,14 +267,8 @@ def score_texts(
     tokens, types = total + ends, distinct + (ends > 0)
     shares = np.array([ends, rare, *(n for _, n in known)], float) + 1
     index = {w.encode(): (i if i < words else RARE, n) for i, (w, n) in enumerate(head, start=2)} | {END_WORD: (END, ends)}
-    numbered = rows.select(
-        F.monotonically_increasing_id().alias("row"),
-        "key",
-        "learn",
-        F.xxhash64("key", "text").alias("place"),  # equal texts of different keys spread
-        number_words(F.col("text"), spark, index).alias("s"),
-    )
-    first = numbered.select("row", "key", "learn", "place", "s.*").checkpoint()
+    place = F.xxhash64("key", "text")  # equal texts of different keys spread
+    first = number_words(rows.withColumns({"row": F.monotonically_increasing_id(), "place": place}), "text", index).checkpoint()
     parts = max(1, -(-tokens // part_tokens))
     model = fit_log_bilinear(first.where("learn"), shares / shares.sum(), width, rate, parts)
     asked = first.select("row", F.inline("others"))
