@@ -45,6 +45,12 @@ def windows(text: str) -> list[bytes]:
     return [data[i : i + WINDOW] for i in range(0, len(data), WINDOW)] or [b""]
 
 
+def spread(items: list, most: int) -> list:
+    """At most `most` of the items, at even distances."""
+    count = min(len(items), most)
+    return [items[i * len(items) // count] for i in range(count)]
+
+
 def _grams(word: str) -> list[str]:
     word = f" {word} "
     return [word[i : i + GRAM] for i in range(len(word) - GRAM + 1)]
@@ -94,9 +100,10 @@ def _steps(evidence: np.ndarray) -> np.ndarray:
     return np.clip(evidence, -4, [12, 24, 6])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", each: int = 2_000) -> ToxicityModel | None:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", each: int = 2_000, samples: int = 20_000) -> ToxicityModel | None:
     """Train on about `each` texts of either label (1: toxic, 0: not), a bounded sample that comes to the driver.
 
+    The dictionary of ordinary text is trained on `samples` windows at most, spread evenly over those texts.
     None if a label is missing. Rows of `labels` without a label, and documents without a text, are left out.
     """
     wanted = sample_by_label(labels.where(F.col(label).isin(0, 1)), label, key, each).select(key, label)
@@ -106,7 +113,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         return None
     seen = {k: t[: (len(t) * 2 + 2) // 3] for k, t in texts.items()}
     parts = telling_parts(seen[1], seen[0])
-    base = train_dictionary([w for t in seen[0] for w in windows(t)][:20_000], 8_000)
+    base = train_dictionary(spread([w for t in seen[0] for w in windows(t)], samples), 8_000)
     extra = train_dictionary([b"".join(parts[i : i + 12]) for i in range(0, len(parts), 12)], 724) if parts else b""
     model = ToxicityModel(base, extra + base, np.zeros(4))
     measure = model.evidence()

@@ -207,3 +207,8 @@ def test_every_notice_with_enough_words_is_found():
 def test_patience_alignment_recurses_into_gaps():
     text, notice = "a x b the cat the dog c".split(), "a b the bird the dog c".split()
     assert [(text[i], notice[j]) for i, j in licenses.align(text, notice)] == [(w, w) for w in "a b the the dog c".split()]
+
+
+def test_samples_are_spread_over_all_items():
+    assert toxicity.spread(list(range(10)), 4) == [0, 2, 5, 7]
+    assert toxicity.spread([3, 1], 4) == [3, 1] and toxicity.spread([], 4) == []
