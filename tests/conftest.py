@@ -22,9 +22,7 @@ def spark():
     )
     s = builder.getOrCreate()
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        s.sparkContext.setCheckpointDir(scratch)
-        s.conf.set("spark.checkpoint.dir", scratch)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
