@@ -33,6 +33,7 @@ SPACES = r"\x09-\x0D \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 CHUNK = re.compile(rf"[{SPACES}]*[^{SPACES}]+(?:(?![ \n])[{SPACES}]+[^{SPACES}]*)*|[{SPACES}]+")
 ACROSS = re.compile(rf"[^{SPACES}▁][▁\n]")
 BYTE = re.compile("<0x([0-9A-F]{2})>")
+TOGETHER = 50_000  # chunks aligned at once
 LINE = 65_536  # counts in one row of a dense vector
 FIGURES = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
@@ -60,24 +61,26 @@ class Aligner:
             return []
         return [" " + text] if self.whole else CHUNK.findall(" " + text)
 
-    def align(self, chunks: list[str], named: bool = True) -> tuple[np.ndarray, ...]:
-        """For each chunk: numbers of A tokens, B tokens, groups and links, whether its bytes agree, the groups as
-        text (if `named`), the different links as `a << 32 | b`, and how often each occurs. A link may be listed again."""
-        numbers, held = np.zeros((5, len(chunks)), np.int64), np.empty((3, len(chunks)), object)
-        held[0].fill("")
-        held[1:].fill(np.zeros(0, np.int64))
-        parts = [np.array([i for i, c in enumerate(chunks) if "▁" not in c], np.int64)]  # B reads ▁ as a space
+    def align(self, chunks: list[str], named: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Five numbers for each chunk: A tokens, B tokens, groups, links and whether its bytes agree; the groups of
+        each as text (if `named`); and its different links: rows of chunk, in order, of `a << 32 | b`, and of how often
+        it occurs. A link may be listed again."""
+        numbers, groups, links = np.zeros((5, len(chunks)), np.int64), np.full(len(chunks), "", object), [np.zeros((3, 0), np.int64)]
+        plain = np.array([i for i, c in enumerate(chunks) if "▁" not in c], np.int64)  # B reads ▁ as a space
+        parts = np.array_split(plain, len(plain) // TOGETHER + 1)
         while parts:
             at = parts.pop()
             found = self._align([chunks[i] for i in at], named) if len(at) else None
             if found:
-                numbers[:4, at], numbers[4, at], held[:, at] = found[0], 1, found[1]
+                numbers[:4, at], numbers[4, at], groups[at] = found[0], 1, found[1]
+                links.append(np.stack([at[found[2]], *found[3:]]))
             elif len(at) > 1:
                 parts += np.array_split(at, 2)
-        return (*numbers, *held)
+        every = np.concatenate(links, axis=1)
+        return numbers, groups, every[:, np.argsort(every[0], kind="stable")]
 
-    def _align(self, chunks: list[str], named: bool) -> tuple[np.ndarray, np.ndarray] | None:
-        """The figures and lists of `align`, or nothing where the bytes of some chunk do not come back."""
+    def _align(self, chunks: list[str], named: bool) -> tuple[np.ndarray, ...] | None:
+        """The numbers, groups and rows of links of `align`, or nothing where the bytes of some chunk do not come back."""
         data = [c.encode() for c in chunks]
         # Many chunks make one text: tokens never cross them, unless one that ends in white space meets the next.
         texts, first = [], 0
@@ -105,16 +108,11 @@ class Aligner:
         (x, left, n), (y, right, m) = (_different(g, ids) for g, ids in ((a_group, a), (b_group, b)))
         partners = np.bincount(y, minlength=len(ends))
         reach = partners[x]
-        step = np.arange(reach.sum()) - np.repeat(np.cumsum(reach) - reach, reach)
-        other = np.repeat((np.cumsum(partners) - partners)[x], reach) + step
+        other = _spans((np.cumsum(partners) - partners)[x], reach)
         pairs, times = np.repeat(left, reach) << 32 | right[other], np.repeat(n, reach) * m[other]
-        cuts = np.searchsorted(chunk[np.repeat(x, reach)], np.arange(len(chunks) + 1))
-
-        lists = np.empty((3, len(chunks)), object)
-        for i, (low, high) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
-            lists[:, i] = "", pairs[low:high], times[low:high]
+        links = chunk[np.repeat(x, reach)], pairs, times
         if not named:
-            return numbers, lists
+            return numbers, "", *links
 
         # Ids in the order of groups, A before B, each with the sign that follows it.
         order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
@@ -122,8 +120,7 @@ class Aligner:
         signs = np.concatenate([np.where(last[0], "|", ","), np.where(last[1], ";", ",")])[order]
         names = [f"{i}{sign}" for i, sign in zip(np.concatenate([a, b])[order].tolist(), signs.tolist())]
         places = np.cumsum([0, *(numbers[0] + numbers[1])]).tolist()
-        lists[0] = ["".join(names[start:stop]) for start, stop in zip(places, places[1:])]
-        return numbers, lists
+        return numbers, ["".join(names[start:stop]) for start, stop in zip(places, places[1:])], *links
 
 
 def _different(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,6 +129,17 @@ def _different(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found >> 32, found & (1 << 32) - 1, times
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all spans, one span after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _once(values: np.ndarray) -> np.ndarray:
+    """The different values in order, by sorting, which is faster than `np.unique` on long arrays of numbers."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 class Counts:
     """How many documents hold each linked pair of one segment of all pairs, indexed by a perfect hash."""
 
@@ -151,28 +159,42 @@ def collect_pairs(docs: DataFrame, text: str, aligner: Callable[[], Aligner], fl
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner()
-        memo = WordMemo(lambda chunks: own.align(chunks, named=False))
-        pairs, counts, held, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+        links, pairs, counts, held = (np.zeros(0, np.int64),) * 3 + ([],)
+
+        def list_links(chunks: list[str]) -> tuple[np.ndarray, ...]:
+            """Whether the bytes of each chunk agree, and where in `links` its own begin and how many they are."""
+            nonlocal links
+            numbers, _, (chunk, found, _) = own.align(chunks, named=False)
+            before = links if memo.columns else links[:0]
+            links = np.concatenate([before, found])
+            sizes = np.bincount(chunk, minlength=len(chunks))
+            return numbers[4], len(before) + np.cumsum(sizes) - sizes, sizes
+
+        memo = WordMemo(list_links)
 
         def add_up() -> None:
-            nonlocal pairs, counts, held, size
-            every, weights = np.concatenate([pairs, *held]), np.concatenate([counts, np.ones(size, np.int64)])
+            nonlocal pairs, counts, held
+            every, weights = (np.concatenate(x) for x in zip((pairs, counts), *held))
             order = np.argsort(every, kind="stable")
             every, weights = every[order], weights[order]
             first = np.flatnonzero(np.diff(every, prepend=-1))
-            pairs, counts, held, size = every[first], np.add.reduceat(weights, first) if len(first) else weights, [], 0
+            pairs, counts, held = every[first], np.add.reduceat(weights, first) if len(first) else weights, []
 
         for batch in batches:
             for texts in text_slices(batch.column(0).to_pylist()):
                 chunks = [own.chunks(t) for t in texts]
                 rows = memo.rows([*chain.from_iterable(chunks)])
-                ends = np.cumsum([0, *map(len, chunks)])
-                for a, b in zip(ends, ends[1:]):
-                    mine = np.unique(rows[a:b])
-                    if len(mine) and memo.columns[4][mine].all():
-                        held.append(np.unique(np.concatenate(memo.columns[6][mine])))
-                        size += len(held[-1])
-                if size > flush:
+                if not len(rows):
+                    continue
+                agree, starts, sizes = memo.columns
+                of = np.repeat(np.arange(len(texts)), [*map(len, chunks)])
+                whole = np.bincount(of, agree[rows] == 0, len(texts)) == 0
+                used = _once((of << 32 | rows)[whole[of]])
+                of, rows = used >> 32, used & (1 << 32) - 1
+                different, place = np.unique(links[_spans(starts[rows], sizes[rows])], return_inverse=True)
+                once = _once(place << 32 | np.repeat(of, sizes[rows]))  # a text counts a pair once
+                held.append((different, np.bincount(once >> 32, minlength=len(different))))
+                if sum(len(h[0]) for h in held) > flush:
                     add_up()
                 if len(pairs) > flush:
                     yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
@@ -210,7 +232,7 @@ def count_segment(seen: DataFrame, most: int) -> Counts:
     joined = branches.groupBy("line", "branch").agg(Summarizer.sum(F.col("v")).alias("v")).groupBy("line").agg(Summarizer.sum(F.col("v")).alias("v"))
     counts = np.zeros((-(-index.size // LINE), LINE), np.int64)
     for r in joined.select("line", vector_to_array("v").alias("v")).toLocalIterator():
-        counts[r.line] = r.v
+        counts[r.line] = np.rint(r.v)  # the summarizer multiplies means, so whole sums may come out a little below
     stored = np.empty(len(keys), np.int64)
     stored[index.places(keys)] = keys
     return Counts(index, stored, counts.ravel()[: len(keys)])
@@ -251,12 +273,10 @@ def align_texts(docs: DataFrame, bytes_file: str, pieces_file: str, text: str =
             own, counts, top = aligner(), table.value, highest.value
 
             def look_up(chunks: list[str]) -> tuple[np.ndarray, ...]:
-                *numbers, groups, links, times = own.align(chunks)
-                sizes = np.fromiter(map(len, links), np.int64, len(links))
-                pairs, often = np.concatenate(links), np.concatenate(times)
+                numbers, groups, (chunk, pairs, often) = own.align(chunks)
                 found = counts.of(pairs)
                 best = often * ((found > 0) & (found == top[np.minimum(pairs >> 32, len(top) - 1)])) if len(top) else 0 * often
-                sums = [np.diff(np.cumsum([0, *x])[np.cumsum([0, *sizes])]) for x in (best, often * found)]
+                sums = [np.bincount(chunk, x, len(chunks)).astype(np.int64) for x in (best, often * found)]
                 return (*numbers, *sums, groups)
 
             memo = WordMemo(look_up)
@@ -267,7 +287,9 @@ def align_texts(docs: DataFrame, bytes_file: str, pieces_file: str, text: str =
                 ends = np.cumsum([0, *map(len, chunks)])
                 if not len(rows):
                     return {n: [0] * len(texts) for n in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")} | {"groups": [""] * len(texts)}
-                n_a, n_b, n_groups, n_links, same, n_best, count_sum = (np.diff(np.cumsum([0, *c[rows]])[ends]) for c in memo.columns[:7])
+                n_a, n_b, n_groups, n_links, same, n_best, count_sum = (
+                    np.diff(np.cumsum(c[rows])[ends[1:] - 1] * (ends[1:] > 0), prepend=0) for c in memo.columns[:7]
+                )
                 good = same == np.diff(ends)
                 figures = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "n_best": n_best, "count_sum": count_sum}
                 groups = ["".join(memo.columns[7][rows[a:b]])[:-1] if g else "" for a, b, g in zip(ends, ends[1:], good)]

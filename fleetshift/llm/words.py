@@ -44,7 +44,8 @@ def text_function(returns: str, prepare: Callable[[], Callable[[list[str]], dict
     def over_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         work = prepare()
         for batch in batches:
-            yield pd.concat([pd.DataFrame(work(texts)) for texts in text_slices(batch)], ignore_index=True)
+            # Results go out slice by slice, so that those of a whole batch are never held together.
+            yield from (pd.DataFrame(work(texts)) for texts in text_slices(batch) if texts)
 
     return over_texts.asNondeterministic()
 
@@ -128,6 +129,12 @@ def number_rows(rows: DataFrame) -> tuple[DataFrame, str]:
     return rows.withColumn(name, F.monotonically_increasing_id()).checkpoint(), name
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """128 bits from all values of a row. Equal rows share them; unlike a number, they need no stored copy of the rows."""
+    values = [F.col(f"`{c}`") for c in rows.columns]
+    return F.struct(*(F.xxhash64(F.lit(seed), *values, *(v.isNull() for v in values)).alias(f"part{seed}") for seed in (1, 2)))
+
+
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to the held-out fold: the CRC-32 of the key's text decides, so reruns agree."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold

@@ -189,6 +189,13 @@ def test_alignment_equals_whole_texts(spark, docs, tokenizers, held):
     assert len(found) == len(rows)
 
 
+def test_pair_counts_are_exact(spark):
+    seen = spark.range(0, 49 * 300, 1, 49).select((F.col("id") % 300).alias("pair"), F.pmod(F.xxhash64("id"), F.lit(50)).alias("n")).checkpoint()
+    want = {r.pair: r.n for r in seen.groupBy("pair").agg(F.sum("n").alias("n")).collect()}
+    found = alignment.count_segment(seen, 300).of(np.arange(300))
+    assert dict(enumerate(found.tolist())) == want
+
+
 def test_alignment_of_nothing(spark, docs, empty, tokenizers):
     files = [os.path.join(tokenizers, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     assert alignment.align_texts(empty, *files).count() == 0
