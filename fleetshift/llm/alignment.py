@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -33,6 +34,7 @@ SPACES = r"\x09-\x0D \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 CHUNK = re.compile(rf"[{SPACES}]*[^{SPACES}]+(?:(?![ \n])[{SPACES}]+[^{SPACES}]*)*|[{SPACES}]+")
 ACROSS = re.compile(rf"[^{SPACES}▁][▁\n]")
 BYTE = re.compile("<0x([0-9A-F]{2})>")
+SIGNS = ",|;"  # between tokens, between the sides of a group, after a group
 TOGETHER = 50_000  # chunks aligned at once
 LINE = 65_536  # counts in one row of a dense vector
 FIGURES = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -55,6 +57,11 @@ class Aligner:
         self.b_sizes = np.array([*map(len, self.b_bytes)])
         self.whole = any(ACROSS.search(p) for p in pieces)
 
+    @cached_property
+    def names(self) -> np.ndarray:
+        """Every id followed by each of the signs."""
+        return np.array([f"{i}{sign}" for i in range(max(len(self.a_sizes), len(self.b_sizes))) for sign in SIGNS], object)
+
     def chunks(self, text: str) -> list[str]:
         """The chunks of a space and the text; none of an empty text."""
         if not text:
@@ -117,8 +124,8 @@ class Aligner:
         # Ids in the order of groups, A before B, each with the sign that follows it.
         order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
         last = [np.diff(g, append=-1) != 0 for g in (a_group, b_group)]
-        signs = np.concatenate([np.where(last[0], "|", ","), np.where(last[1], ";", ",")])[order]
-        names = [f"{i}{sign}" for i, sign in zip(np.concatenate([a, b])[order].tolist(), signs.tolist())]
+        signs = np.concatenate([np.where(last[0], SIGNS.index("|"), 0), np.where(last[1], SIGNS.index(";"), 0)])
+        names = self.names[(np.concatenate([a, b]) * len(SIGNS) + signs)[order]].tolist()
         places = np.cumsum([0, *(numbers[0] + numbers[1])]).tolist()
         return numbers, ["".join(names[start:stop]) for start, stop in zip(places, places[1:])], *links
 
@@ -165,12 +172,18 @@ def collect_pairs(docs: DataFrame, text: str, aligner: Callable[[], Aligner], fl
             """Whether the bytes of each chunk agree, and where in `links` its own begin and how many they are."""
             nonlocal links
             numbers, _, (chunk, found, _) = own.align(chunks, named=False)
-            before = links if memo.columns else links[:0]
-            links = np.concatenate([before, found])
+            if memo.columns:  # the links of forgotten chunks go
+                agree, starts, sizes = memo.columns
+                links = links[_spans(starts, sizes)]
+                memo.columns = agree, np.cumsum(sizes) - sizes, sizes
+            else:
+                links = links[:0]
             sizes = np.bincount(chunk, minlength=len(chunks))
-            return numbers[4], len(before) + np.cumsum(sizes) - sizes, sizes
+            starts = len(links) + np.cumsum(sizes) - sizes
+            links = np.concatenate([links, found])
+            return numbers[4], starts, sizes
 
-        memo = WordMemo(list_links)
+        memo = WordMemo(list_links, keep=True)
 
         def add_up() -> None:
             nonlocal pairs, counts, held
@@ -279,7 +292,7 @@ def align_texts(docs: DataFrame, bytes_file: str, pieces_file: str, text: str =
                 sums = [np.bincount(chunk, x, len(chunks)).astype(np.int64) for x in (best, often * found)]
                 return (*numbers, *sums, groups)
 
-            memo = WordMemo(look_up)
+            memo = WordMemo(look_up, keep=True)
 
             def align(texts: list[str]) -> dict:
                 chunks = [own.chunks(t) for t in texts]

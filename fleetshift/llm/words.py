@@ -51,16 +51,27 @@ def text_function(returns: str, prepare: Callable[[], Callable[[list[str]], dict
 
 
 class WordMemo:
-    """Columns of values for words, computed once for each word while at most about `limit` words are held."""
+    """Columns of values for words, computed once for each word while at most about `limit` words are held.
 
-    def __init__(self, compute: Callable[[list], tuple[np.ndarray, ...]], limit: int = 300_000):
-        self.compute, self.limit = compute, limit
+    With `keep`, words that were asked for again stay when the others go, while they are at most half of the limit.
+    """
+
+    def __init__(self, compute: Callable[[list], tuple[np.ndarray, ...]], limit: int = 300_000, keep: bool = False):
+        self.compute, self.limit, self.keep = compute, limit, keep
+        self.index: defaultdict = defaultdict()
+        self.columns: tuple[np.ndarray, ...] = ()
+        self.uses = np.zeros(0, np.int64)
         self._forget()
 
     def _forget(self) -> None:
-        self.index: defaultdict = defaultdict()
+        again = np.flatnonzero(self.uses > 1)
+        if len(again) > self.limit // 2:
+            again = again[:0]
+        words = list(self.index) if len(again) else []
+        self.index = defaultdict(None, {words[i]: row for row, i in enumerate(again.tolist())})
         self.index.default_factory = self.index.__len__
-        self.columns: tuple[np.ndarray, ...] = ()
+        self.columns = tuple(c[again] for c in self.columns) if len(again) else ()
+        self.uses = np.zeros(len(again), np.int64)
 
     def rows(self, words: list) -> np.ndarray:
         """The row in `columns` of each word. Rows hold until the next call."""
@@ -71,6 +82,10 @@ class WordMemo:
         if len(self.index) > known:
             new = self.compute(list(islice(self.index, known, None)))
             self.columns = tuple(np.concatenate(x) for x in zip(self.columns, new)) if known else tuple(new)
+        if self.keep:
+            uses = np.bincount(rows, minlength=len(self.index))
+            uses[: len(self.uses)] += self.uses
+            self.uses = uses
         return rows
 
 

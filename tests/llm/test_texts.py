@@ -5,11 +5,13 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetshift.llm import bpe, language, language_model, licenses, quality, simhash, toxicity
+from fleetshift.llm.words import WordMemo
 
 
 def test_language_of_unseen_texts(spark, docs, tokenizers):
@@ -212,3 +214,14 @@ def test_patience_alignment_recurses_into_gaps():
 def test_samples_are_spread_over_all_items():
     assert toxicity.spread(list(range(10)), 4) == [0, 2, 5, 7]
     assert toxicity.spread([3, 1], 4) == [3, 1] and toxicity.spread([], 4) == []
+
+
+def test_memo_keeps_words_asked_for_again():
+    asked = []
+    memo = WordMemo(lambda words: asked.extend(words) or (np.array([int(w) for w in words]),), limit=10, keep=True)
+    for start in range(0, 60, 6):
+        words = ["1000", "1000", *map(str, range(start, start + 6)), "2000"]
+        assert memo.columns == () or len(memo.columns[0]) <= 20
+        rows = memo.rows(words)
+        assert memo.columns[0][rows].tolist() == [*map(int, words)]
+    assert asked.count("1000") == 1 and len(asked) == 62
