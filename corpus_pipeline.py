@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetshift.llm import bpe, language, mixing, simhash
 from fleetshift.llm.queries import judged_documents, tokenizer
-from fleetshift.llm.words import number_rows
+from fleetshift.llm.words import number_rows, row_digest
 from fleetshift.sources.storage import new_version, shared_dir
 from fleetshift.sources.tables import table_path
 
@@ -39,11 +39,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Whole documents in the order of the mix, repeated as often as it takes them."""
-    rows, number = number_rows(docs)
-    sized = mixing.measure(rows, row=number)
+    """Whole documents in the order of the mix, repeated as often as it takes them.
+
+    Equal rows share a digest; each is taken on its own, and one of them supplies the text.
+    """
+    rows = docs.select(F.struct("*").alias("row"), row_digest(docs).alias("digest"))
+    sized = mixing.measure(rows, "row.doc_id", "row.text", "row.source", row="digest")
     taken = mixing.mix_sources(sized, mixing.plan_sources(sized))
-    return mixing.mixed_texts(rows, taken, number, by="row", whole=True).select(*docs.columns)
+    texts = rows.dropDuplicates(["digest"]).select("row.*", "digest")
+    return mixing.mixed_texts(texts, taken, "digest", by="row", whole=True).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

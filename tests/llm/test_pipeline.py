@@ -46,3 +46,11 @@ def test_mix_takes_whole_documents(spark, docs):
     table = docs.where("doc_id < 60").withColumn("text", F.replace("text", F.lit(" "), F.lit("\n"))).checkpoint()
     mixed = dict(corpus_pipeline.STAGES)["mix"](spark, table, "")
     assert {r.text for r in mixed.select("text").collect()} <= {r.text for r in table.select("text").collect()}
+
+
+def test_mix_stores_no_texts(spark, docs, monkeypatch):
+    stored = []
+    own = type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda self, *args: stored.append(self.columns) or own(self, *args))
+    assert dict(corpus_pipeline.STAGES)["mix"](spark, docs, "").count() > 0
+    assert stored and not any({"text", "row.text"} & {*columns} for columns in stored)
