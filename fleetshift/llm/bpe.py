@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,8 +53,9 @@ class Vocabulary:
         byte = {c: b for b, c in sign.items()}
         self.byte_ids = np.array([ids[sign[b]] for b in range(256)])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: bytes(byte[c] for c in t) for t, i in ids.items() if i not in self.special.values()}
-        self.tokens |= {i: t.encode() for t, i in self.special.items()}
+        tokens = {i: bytes(byte[c] for c in t) for t, i in ids.items() if i not in self.special.values()}
+        tokens |= {i: t.encode() for t, i in self.special.items()}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
         pairs = (p if isinstance(p, list) else p.split(" ") for p in spec["model"]["merges"])
         merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
         self.ranks = {(a, b): (rank, merged) for rank, (a, b, merged) in enumerate(merges)}
@@ -233,7 +235,7 @@ class Codec:
                         ids[i] = np.array([special[word]], ID).tobytes()
                 return ids, np.fromiter(map(len, ids), np.int64, len(ids)) // ID.itemsize
 
-            memo = WordMemo(ids_of)
+            memo = WordMemo(ids_of, keep=True)
 
             def words_of(text: str) -> list:
                 if not any(s in text for s in special):
@@ -261,10 +263,21 @@ class Codec:
 
 def decoded(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     """The text of each list of ids, joined a few hundred lists at a time."""
-    token, texts = vocabulary.tokens.__getitem__, [pa.array([], pa.string())]
+    texts = [pa.array([], pa.string())]
     for i in range(0, len(ids), 512):
-        found = (x.values.to_numpy().tolist() if x.is_valid else [] for x in ids[i : i + 512])
-        texts.append(pa.array([b"".join(map(token, x)).decode("utf-8", "replace") for x in found], pa.string()))
+        part = ids[i : i + 512]
+        tokens = vocabulary.tokens.take(part.flatten())
+        if tokens.null_count:
+            raise KeyError("the vocabulary lacks a token id")
+        # The tokens lie one after another, so a text is what lies between its first and its last.
+        _, starts, data = tokens.buffers()
+        ends = np.cumsum([0, *pc.list_value_length(part).fill_null(0).to_pylist()])
+        starts = np.frombuffer(starts, np.int32, len(tokens) + 1)[ends] if len(tokens) else np.zeros(len(part) + 1, np.int32)
+        joined = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(starts), data])
+        try:
+            texts.append(joined.cast(pa.string()))
+        except pa.ArrowInvalid:
+            texts.append(pa.array([x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string()))
     return pa.concat_arrays(texts)
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,34 +90,35 @@ class WordMemo:
         return rows
 
 
-def count_words(docs: DataFrame, text: str, by: str | None = None, lower: bool = False, flush: int = 200_000) -> DataFrame:
+def count_words(docs: DataFrame, text: str, by: str | None = None, lower: bool = False, chars: int = 10_000_000) -> DataFrame:
     """How often each word occurs in all texts: columns word, n and, with `by`, that column as `label`.
 
-    Tasks add up their own words first and pass on at most `flush` at a time, so a frequent word costs
-    the shuffle a row for each task, not one for each occurrence. `lower` puts A-Z in lower case.
+    Tasks add up their own words first, over texts of about `chars` characters at a time, so a frequent word costs
+    the shuffle a few rows for each task, not one for each occurrence. `lower` puts A-Z in lower case.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: defaultdict[str, Counter] = defaultdict(Counter)
-
-        def out() -> Iterator[pa.RecordBatch]:
-            for label, counts in held.items():
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "label": pa.array([label] * len(counts), pa.string()),
-                        "word": pa.array([w.decode() for w in counts], pa.string()),
-                        "n": pa.array(counts.values(), pa.int64()),
-                    }
-                )
-            held.clear()
+    def counted_words(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        label, texts = pa.Table.from_batches(held).combine_chunks().columns
+        cut = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+        words = pa.table({"label": label.take(pc.list_parent_indices(cut)), "word": pc.list_flatten(cut)})
+        found = words.filter(pc.field("word") != "").group_by(["label", "word"], use_threads=False).aggregate([([], "count_all")])
+        return pa.RecordBatch.from_arrays([found[c].combine_chunks() for c in ("label", "word", "count_all")], ["label", "word", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for label, value in zip(batch.column(0), batch.column(1)):
-                data = (value.as_py() or "").encode()
-                held[label.as_py()].update((data.lower() if lower else data).split())
-                if sum(map(len, held.values())) > flush:
-                    yield from out()
-        yield from out()
+            ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            start = 0
+            while start < len(ends):
+                done = ends[start - 1] if start else 0
+                stop = min(int(np.searchsorted(ends, done + chars - size)) + 1, len(ends))
+                held.append(batch.slice(start, stop - start))
+                size, start = size + int(ends[stop - 1] - done), stop
+                if size >= chars:
+                    yield counted_words(held)
+                    held, size = [], 0
+        if held:
+            yield counted_words(held)
 
     label = F.col(by).cast("string") if by else F.lit(None).cast("string")
     counted = docs.select(label.alias("label"), F.col(text).alias("text")).mapInArrow(count, "label string, word string, n long")

@@ -6,12 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetshift.llm import bpe, language, language_model, licenses, quality, simhash, toxicity
-from fleetshift.llm.words import WordMemo
+from fleetshift.llm.words import WordMemo, count_words
 
 
 def test_language_of_unseen_texts(spark, docs, tokenizers):
@@ -225,3 +226,23 @@ def test_memo_keeps_words_asked_for_again():
         rows = memo.rows(words)
         assert memo.columns[0][rows].tolist() == [*map(int, words)]
     assert asked.count("1000") == 1 and len(asked) == 62
+
+
+def test_words_are_counted_over_several_parts_of_a_task(docs):
+    rows = docs.select("text", "lang").collect()
+    want = Counter((r.lang, w) for r in rows for w in (r.text or "").encode().lower().split())
+    for chars in (1, 5_000, 10**9):
+        found = count_words(docs, "text", "lang", lower=True, chars=chars).collect()
+        assert {(r.label, r.word.encode()): r.n for r in found} == want
+
+
+def test_tokens_are_joined_to_texts(tokenizers):
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        vocabulary = bpe.Vocabulary(f.read())
+    half, a = vocabulary.merge(["é".encode()[:1], b"a"])  # made up for the test: half a character
+    half, a = (np.frombuffer(x, np.int32).tolist() for x in (half, a))
+    ids = pa.array([a, None, [], half + a, a + a], pa.list_(pa.int32()))
+    assert bpe.decoded(ids, vocabulary).to_pylist() == ["a", "", "", "�a", "aa"]
+    assert bpe.decoded(ids[1:3], vocabulary).to_pylist() == ["", ""]
+    with pytest.raises((KeyError, IndexError)):
+        bpe.decoded(pa.array([[len(vocabulary.tokens)]], pa.list_(pa.int32())), vocabulary)
