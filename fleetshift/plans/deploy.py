@@ -107,7 +107,7 @@ def make_deploy_orders(
 def seed_orders(wh: Warehouse, standing: DataFrame) -> DataFrame:
     """Start the orders table, which is stored by day, from standing orders of an earlier run."""
     wh.read_partitioned(ORDERS_TABLE, ORDERS_SCHEMA, "day")
-    wh.replace_partitions(ORDERS_TABLE, by_day(typed(standing, ORDERS_SCHEMA), "fcst_period"), "day", wh.partitions(ORDERS_TABLE))
+    wh.replace_partitions(ORDERS_TABLE, by_day(typed(standing, ORDERS_SCHEMA), "fcst_period").hint("rebalance", "day"), "day", wh.partitions(ORDERS_TABLE))
     return stored_orders(wh)
 
 
